@@ -286,9 +286,11 @@ def upsert_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_change_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Companies after every change file, applied in date order."""
-    ds = Datasets(spark, tables_dir)
-    return changes.apply_company_changes(ds.companies, ds.changes.good)
+    """Companies after every change file, applied in date order, one version per date."""
+    from tradelens.jobs.changes import load_company_changes
+    ds, store = Datasets(spark, tables_dir), _store(spark, "company_changes")
+    store.write_partition(ds.companies, "companies", orders.PLATFORM_LOAD_DATE)
+    return load_company_changes(store, ds.changes)
 
 
 def companies_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -321,3 +323,82 @@ def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logins held by more than one customer."""
     return quality.shared_logins(Datasets(spark, tables_dir).customers)
+
+
+# Load jobs -----------------------------------------------------------------
+# Each job writes into a new folder under the session's checkpoint folder and
+# returns what it reads back from there.
+
+FIRST_DAY = dt.date(2024, 7, 1)
+LAST_DAY = dt.date(2024, 9, 30)
+
+
+def _store(spark: SparkSession, name: str):
+    from tradelens.jobs.store import SnapshotStore
+    from tradelens.session import new_workspace
+    return SnapshotStore(spark, new_workspace(spark, name))
+
+
+def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First snapshot of the platform tables, with empty typed leads and weblogs."""
+    from tradelens.jobs import loads
+    return loads.initial_load(Datasets(spark, tables_dir), _store(spark, "initial_load"))
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str, day: dt.date = AS_OF) -> DataFrame:
+    """One day's load and reports on top of the state as of the day before."""
+    from tradelens.jobs import loads
+    ds, store = Datasets(spark, tables_dir), _store(spark, "daily_refresh")
+    loads.initial_load(ds, store)
+    before = [FIRST_DAY + dt.timedelta(days=i) for i in range((day - FIRST_DAY).days)]
+    if before:
+        from tradelens.jobs.audit import LoadAudit
+        loads.load_days(ds, store, LoadAudit(spark, store.root), before)
+    return loads.daily_refresh(ds, store, day)
+
+
+def backfill_days(spark: SparkSession, tables_dir: str, start: dt.date = FIRST_DAY,
+                  end: dt.date = LAST_DAY) -> DataFrame:
+    """Every day of the range loaded, with its reports; rows per day and table."""
+    from tradelens.jobs import loads
+    ds, store = Datasets(spark, tables_dir), _store(spark, "backfill")
+    loads.initial_load(ds, store)
+    return loads.backfill(ds, store, start, end)
+
+
+def load_audit(spark: SparkSession, tables_dir: str, start: dt.date = FIRST_DAY,
+               end: dt.date = LAST_DAY) -> DataFrame:
+    """The latest load attempt of each day and table after a backfill."""
+    from tradelens.jobs import loads
+    from tradelens.jobs.audit import LoadAudit
+    ds, store = Datasets(spark, tables_dir), _store(spark, "audited_backfill")
+    loads.initial_load(ds, store)
+    loads.backfill(ds, store, start, end)
+    return LoadAudit(spark, store.root).latest().where(
+        F.col("load_date").between(F.lit(start), F.lit(end)))
+
+
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four reports over all tables, published to warehouse tables."""
+    from tradelens.jobs.warehouse import ensure_database, publish_reports as publish
+    ds, store = Datasets(spark, tables_dir), _store(spark, "publish")
+    database = "tradelens_" + store.root.rsplit("-", 1)[-1]
+    ensure_database(spark, database, f"{store.root}/warehouse")
+    reports = {
+        "monthly_sales": sales.monthly_sales(ds.orders, ds.products),
+        "total_leads": leads.total_leads(ds.orders),
+        "most_used_devices": traffic.most_used_devices(ds.weblogs),
+        "most_popular_products": products.most_popular_products(ds.orders, ds.customers, ds.weblogs),
+    }
+    return publish(spark, reports, f"{store.root}/published", database)
+
+
+def warehouse_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four base tables recreated and bulk-loaded; loaded and rejected rows."""
+    from tradelens.jobs.warehouse import ensure_database, load_base_tables
+    ds, store = Datasets(spark, tables_dir), _store(spark, "warehouse")
+    database = "tradelens_" + store.root.rsplit("-", 1)[-1]
+    ensure_database(spark, database, f"{store.root}/warehouse")
+    return load_base_tables(spark, {
+        "companies": ds.companies, "customers": ds.customers, "products": ds.products,
+        "orders": ds.platform_orders}, database)

@@ -62,10 +62,15 @@ def _costed(orders: DataFrame, products: DataFrame) -> DataFrame:
     return sales_with_cost(sales_by_company_product_month(orders), products)
 
 
+def monthly_from_costed(costed: DataFrame) -> DataFrame:
+    """Monthly totals of costed groups, most profitable month first."""
+    return (_monthly(costed, [])
+            .orderBy(F.desc_nulls_last("monthly_profit"), F.asc("sale_year"), F.asc("sale_month")))
+
+
 def monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales and profit per calendar month, most profitable month first."""
-    return (_monthly(_costed(orders, products), [])
-            .orderBy(F.desc_nulls_last("monthly_profit"), F.asc("sale_year"), F.asc("sale_month")))
+    return monthly_from_costed(_costed(orders, products))
 
 
 def monthly_sales_by_company(orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -402,3 +402,72 @@ def warehouse_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_base_tables(spark, {
         "companies": ds.companies, "customers": ds.customers, "products": ds.products,
         "orders": ds.platform_orders}, database)
+
+
+# Streaming -----------------------------------------------------------------
+# Each stream reads the line tables as landing files, runs until every
+# available file is processed, and returns what its sinks hold.
+
+def _stream_folders(spark: SparkSession, name: str):
+    from tradelens.session import new_workspace
+    from tradelens.streaming.jobs import StreamFolders
+    return StreamFolders(new_workspace(spark, name))
+
+
+def _landing(tables_dir: str, table: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{table}.parquet*"
+
+
+def stream_enrich_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weblogs table kept current from the log stream."""
+    from tradelens.schemas import WEBLOGS
+    from tradelens.streaming import jobs
+    ds, folders = Datasets(spark, tables_dir), _stream_folders(spark, "stream_weblogs")
+    jobs._await(jobs.enrich_access_log_stream(
+        spark, _landing(tables_dir, "access_log_lines"), ds.ip_ranges, folders))
+    return spark.read.parquet(folders.output("weblogs")).select(WEBLOGS.fieldNames())
+
+
+def stream_order_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's new orders appended from both feed streams."""
+    from tradelens.schemas import FEED_ORDERS
+    from tradelens.streaming import jobs
+    folders = _stream_folders(spark, "stream_orders")
+    jobs._await(jobs.order_feed_stream(spark, _landing(tables_dir, "direct_feed_lines"),
+                                       _landing(tables_dir, "lead_feed_lines"), folders))
+    return spark.read.parquet(folders.output("orders")).select(
+        "source", *FEED_ORDERS.fieldNames())
+
+
+def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running request counts per device label from the log stream."""
+    from tradelens.streaming import jobs
+    folders = _stream_folders(spark, "stream_devices")
+    jobs._await(jobs.device_counts_stream(spark, _landing(tables_dir, "access_log_lines"), folders))
+    return jobs.read_device_counts(spark, folders)
+
+
+def stream_hourly_country_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and distinct users per country and hour of request time."""
+    from tradelens.streaming import jobs
+    ds, folders = Datasets(spark, tables_dir), _stream_folders(spark, "stream_hourly")
+    jobs._await(jobs.hourly_country_traffic_stream(
+        spark, _landing(tables_dir, "access_log_lines"), ds.ip_ranges, folders))
+    return jobs.read_hourly_country_traffic(spark, folders)
+
+
+def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly sales report kept current while feed orders stream in."""
+    from tradelens.streaming import jobs
+    ds, folders = Datasets(spark, tables_dir), _stream_folders(spark, "stream_sales")
+    jobs._await(jobs.monthly_sales_stream(spark, _landing(tables_dir, "direct_feed_lines"),
+                                          _landing(tables_dir, "lead_feed_lines"), folders))
+    return jobs.read_monthly_sales(spark, folders, ds.platform_orders, ds.products)
+
+
+def stream_lead_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per CRM lead from the lead stream."""
+    from tradelens.streaming import jobs
+    folders = _stream_folders(spark, "stream_leads")
+    jobs._await(jobs.lead_state_stream(spark, _landing(tables_dir, "lead_feed_lines"), folders))
+    return jobs.read_lead_state(spark, folders)

@@ -471,3 +471,9 @@ def stream_lead_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = _stream_folders(spark, "stream_leads")
     jobs._await(jobs.lead_state_stream(spark, _landing(tables_dir, "lead_feed_lines"), folders))
     return jobs.read_lead_state(spark, folders)
+
+
+def lead_conversion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion probability of the leads of the latest extracts, from a model of earlier ones."""
+    from tradelens.plans.lead_model import lead_conversion_model as model
+    return model(Datasets(spark, tables_dir).leads)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.plans.traffic import top_country
 
 
 def product_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -26,9 +25,15 @@ def visitors(weblogs: DataFrame) -> DataFrame:
 
 
 def top_country_visitors(weblogs: DataFrame) -> DataFrame:
-    """Distinct (country, user_name) of the top country's visitors; at most one country."""
-    top = top_country(weblogs).select("country")
-    return weblogs.join(F.broadcast(top), "country").select("country", "user_name").distinct()
+    """Distinct (country, user_name) of the top country's visitors; at most one country.
+
+    The top country is counted from the same distinct visitor pairs, so the
+    logs are read and de-duplicated once and the exchange is reused.
+    """
+    pairs = visitors(weblogs)
+    top = (pairs.groupBy("country").agg(F.count(F.lit(1)).alias("_users"))
+           .orderBy(F.desc("_users"), F.asc("country")).limit(1).select("country"))
+    return pairs.join(F.broadcast(top), "country")
 
 
 def products_by_visitor_country(orders: DataFrame, customers: DataFrame,

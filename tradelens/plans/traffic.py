@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of the distinct-count sketches; five
-# standard deviations stay within a 5% error.
-SKETCH_RSD = 0.01
+# Size of the distinct-count sketches (HyperLogLog with 2**14 buckets). Small
+# groups are counted from exact hash lists inside the sketch; large ones have
+# a relative standard error near 0.8%, so a 5% error is six of them away.
+SKETCH_LG_K = 14
 
 
 def users_by_country(weblogs: DataFrame) -> DataFrame:
@@ -64,16 +65,20 @@ def daily_active_users_by_country(weblogs: DataFrame) -> DataFrame:
         F.count_distinct("user_name").alias("distinct_users"))
 
 
-def approx_users_by_country(weblogs: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct logins per country estimated with a HyperLogLog++ sketch."""
+def _estimate(column: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_users_by_country(weblogs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct logins per country estimated with a HyperLogLog sketch."""
     return weblogs.groupBy("country").agg(
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("approx_distinct_users"))
+        _estimate("user_name", lg_k).alias("approx_distinct_users"))
 
 
-def approx_daily_active_users(weblogs: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct logins per UTC day and country estimated with a sketch."""
+def approx_daily_active_users(weblogs: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct logins per UTC day and country estimated with a HyperLogLog sketch."""
     return _dated(weblogs).groupBy("activity_date", "country").agg(
-        F.approx_count_distinct("user_name", rsd).cast("double").alias("approx_distinct_users"))
+        _estimate("user_name", lg_k).alias("approx_distinct_users"))
 
 
 def top_country_by_month(weblogs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,10 +75,9 @@ class SnapshotStore:
         The partition folder is written directly, so an empty day still gets
         a typed, empty partition that replaces an earlier one.
         """
-        obs = Observation(f"{table}_{_day(day)}")
-        out = self._stored_columns(table, df).observe(obs, F.count(F.lit(1)).alias("rows"))
-        out.write.mode("overwrite").parquet(self.partition_dir(table, day))
-        return int(obs.get["rows"])
+        self._stored_columns(table, df).write.mode("overwrite").parquet(
+            self.partition_dir(table, day))
+        return self.spark.read.parquet(self.partition_dir(table, day)).count()
 
     def write_days(self, df: DataFrame, table: str, days: Iterable[dt.date],
                    date_col: str) -> None:
@@ -93,14 +92,12 @@ class SnapshotStore:
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields],
             F.col(date_col).cast("date").alias(PARTITION))
         in_range = stored.where(F.col(PARTITION).isin(days))
-        obs = Observation(f"{table}_days")
+        with_rows = {r[0] for r in in_range.select(PARTITION).distinct().collect()}
         # Rebalancing on the day gives about one file per day, while adaptive
         # execution still splits an oversized day over several tasks.
-        (in_range.observe(obs, F.collect_set(PARTITION).alias("days")).hint("rebalance", PARTITION)
-         .write.mode("overwrite")
+        (in_range.hint("rebalance", PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
          .parquet(self.table_dir(table)))
-        with_rows = set(obs.get["days"] or [])
         empty = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
         for day in days:
             if day not in with_rows:
@@ -117,10 +114,9 @@ class SnapshotStore:
 
     def write_report(self, df: DataFrame, report: str, day) -> int:
         """Write a report for a date as one CSV file with a header, replacing it."""
-        obs = Observation(f"report_{report}_{_day(day)}")
-        (df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).write
-         .mode("overwrite").option("header", True).csv(self.report_dir(report, day)))
-        return int(obs.get["rows"])
+        (df.coalesce(1).write.mode("overwrite").option("header", True)
+         .csv(self.report_dir(report, day)))
+        return self.spark.read.option("header", True).csv(self.report_dir(report, day)).count()
 
     def write_reports_by_day(self, df: DataFrame, report: str, days: Iterable[dt.date],
                              order: list | None = None) -> dict[dt.date, int]:

@@ -14,14 +14,32 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, mixing, secrets, warc
-from tradelens.llm.samples import checkpointed
+from tradelens.llm import bpe, language, mixing, passages, quality, secrets, warc
+from tradelens.llm.samples import checkpointed, crc_of
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name every text's language; a quarter of the documents is held out from learning."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(crc_of("doc_id"), F.lit(4)) == 2
+    model = language.learn_languages(documents, use=~held_out)
+    found = language.identify_language(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every text's quality; a fifth of the labels is held out from learning."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(crc_of("doc_id"), F.lit(5)) == 0
+    model = quality.learn_quality(documents, _table(spark, tables_dir, "labels"), use=~held_out)
+    scored = quality.score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all sources at weights 5, 2 and 1 in turn, to one and a half times the corpus.
 
@@ -78,3 +96,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "target_uri", "digest_ok")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove words in windows of 20 that also start earlier in the corpus; give a digest of what is left."""
+    cleaned = passages.remove_repeats(_table(spark, tables_dir, "documents"), window=20, digest=True)
+    return cleaned.withColumnRenamed("kept", "kept_sha256")

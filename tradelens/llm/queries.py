@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, language, mixing, passages, quality, secrets, warc
+from tradelens.llm import bpe, language, mixing, neighbours, passages, quality, secrets, similar, warc
 from tradelens.llm.samples import checkpointed, crc_of
 
 
@@ -102,3 +102,13 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """Remove words in windows of 20 that also start earlier in the corpus; give a digest of what is left."""
     cleaned = passages.remove_repeats(_table(spark, tables_dir, "documents"), window=20, digest=True)
     return cleaned.withColumnRenamed("kept", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the 20 nearest of all vectors for every vector whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents that share 80% or more of their five-word sequences, and count each one's links."""
+    return similar.similar_texts(_table(spark, tables_dir, "documents"), similarity=0.8, n=5)

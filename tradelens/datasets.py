@@ -12,7 +12,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators.orders import accumulate_orders, combine_order_feeds, converted_lead_orders
-from tradelens.operators.weblogs import enrich_access_log
+from tradelens.operators.weblogs import classify_devices, enrich_access_log, parse_log_times
 from tradelens.sources.access_log import parse_access_log
 from tradelens.sources.feeds import Parsed, parse_company_changes, parse_direct_feed, parse_lead_feed
 from tradelens.sources.tables import InputTables
@@ -65,6 +65,11 @@ class Datasets(InputTables):
     def weblogs(self) -> DataFrame:
         return enrich_access_log(self.access_log.good, self.ip_ranges)
 
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Log rows with device and UTC time, without looking up their countries."""
+        return parse_log_times(classify_devices(self.access_log.good))
+
     @cached_property
     def quarantine(self) -> DataFrame:
         """Every rejected feed, log and change-file line, with its source and reason."""

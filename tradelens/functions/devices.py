@@ -32,14 +32,16 @@ def device_label(agent: Column, rules=DEVICE_RULES, otherwise: str = UNKNOWN_DEV
 # where the agent tells them, else the device class. Ordered, first match wins;
 # each entry is a Java regular expression and the name it gives.
 DETAILED_DEVICE_RULES = [
-    (r"(?i)bot|crawler|spider|compatible;", "Robot"),
+    (r"(?i)bot|crawler|spider", "Robot"),
     (r"iPad", "Apple iPad"),
     (r"iPod", "Apple iPod"),
     (r"iPhone", "Apple iPhone"),
-    (r"Android[^;)]*; (SM-[^;)]+)", "Samsung $1"),
-    (r"Android[^;)]*; (Pixel[^;)]*)", "Google $1"),
-    (r"Android[^;)]*; (Tab[^;)]*)", "Android Tablet $1"),
-    (r"Android[^;)]*; ([^;)]+)\)", "Android Device $1"),
+    # Browsers that hide the model say K.
+    (r"Android[^;)]*; K\)", "Android Device"),
+    (r"Android[^;)]*; (SM-[^;)]+?)( Build/[^;)]*)?[;)]", "Samsung $1"),
+    (r"Android[^;)]*; (Pixel[^;)]*?)( Build/[^;)]*)?[;)]", "Google $1"),
+    (r"Android[^;)]*; (Tab[^;)]*?)( Build/[^;)]*)?[;)]", "Android Tablet $1"),
+    (r"Android[^;)]*; ([^;)]+?)( Build/[^;)]*)?\)", "Android Device $1"),
     (r"Android", "Android Device"),
     (r"Macintosh", "Apple Macintosh"),
     (r"CrOS", "Google Chromebook"),

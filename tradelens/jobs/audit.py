@@ -63,7 +63,7 @@ class LoadAudit:
 
     def fail(self, attempts: dict, error: BaseException) -> None:
         at = now()
-        text = f"{type(error).__name__}: {error}"[:2000]
+        text = f"{type(error).__name__}: {error}"
         self._append([(d, t, a, "failed", at, None, text) for (d, t), a in attempts.items()])
 
     def events(self) -> DataFrame:

@@ -65,6 +65,10 @@ def initial_load(inputs: Datasets, store: SnapshotStore,
     return reduce(DataFrame.unionByName, counts)
 
 
+# Sources of quarantined lines that a day's load replaces.
+FEED_SOURCES = ["direct_feed_lines", "lead_feed_lines", "access_log_lines"]
+
+
 def _day_inputs(inputs: Datasets, days: list[dt.date]):
     """The day tables and rejected lines of the given file dates, parsed in one pass."""
     lo, hi = min(days), max(days)
@@ -116,7 +120,7 @@ def load_days(inputs: Datasets, store: SnapshotStore, audit: LoadAudit,
         store.write_days(new_orders, "orders", days, "feed_date")
         store.write_days(leads, "leads", days, "feed_date")
         store.write_days(weblogs, "weblogs", days, "log_date")
-        store.write_quarantine(bad, days)
+        store.write_quarantine(bad, days, FEED_SOURCES)
         rows = {}
         for table in DAY_TABLE_NAMES:
             counts = (store.read(table).where(F.col("load_date").isin(days))
@@ -157,13 +161,15 @@ def backfill(inputs: Datasets, store: SnapshotStore, start: dt.date, end: dt.dat
     """Load or reload every day of [start, end] (or only `days`), then their reports.
 
     The day tables of all days are parsed and written in one distributed
-    pass; each day's reports then read the state as of that day. Returns the
-    row count each day's partition holds afterwards.
+    pass; each day's reports then read the state as of that day. Reports that
+    later days already have are made again, since their state has changed.
+    Returns the row count each day's partition holds afterwards.
     """
     days = sorted(days) if days is not None else _days(start, end)
     audit = LoadAudit(inputs.spark, store.root)
     if days:
         load_days(inputs, store, audit, days)
+        days = sorted({*days, *_reported_after(audit, min(days))})
         if _one_dimension_version(store, days):
             write_reports_for_days(store, audit, days)
         else:
@@ -172,6 +178,13 @@ def backfill(inputs: Datasets, store: SnapshotStore, start: dt.date, end: dt.dat
     return partition_rows(store, start, end)
 
 
+def _reported_after(audit: LoadAudit, day: dt.date) -> list[dt.date]:
+    """Days after `day` whose reports have been written."""
+    reported = audit.latest().where(F.col("table_name").isin(REPORTS) & (F.col("status") == "finished")
+                                    & (F.col("load_date") > F.lit(day)))
+    return [r[0] for r in reported.select("load_date").distinct().collect()]
+
+
 def _one_dimension_version(store: SnapshotStore, days: list[dt.date]) -> bool:
     """Do products and customers keep one version over all `days`?"""
     for table in ("products", "customers"):

@@ -103,8 +103,19 @@ class SnapshotStore:
             if day not in with_rows:
                 self.write_partition(empty, table, day)
 
-    def write_quarantine(self, bad: DataFrame, days: Iterable[dt.date] | None = None) -> None:
-        """Replace the quarantined lines of the given source file dates."""
+    def write_quarantine(self, bad: DataFrame, days: Iterable[dt.date] | None = None,
+                         sources: Iterable[str] = ()) -> None:
+        """Replace the quarantined lines of the given source file dates.
+
+        Lines stored earlier for `sources` on `days` are cleared first, so a
+        corrected file leaves none of its old errors behind.
+        """
+        nothing = self.spark.createDataFrame([], "line_no bigint, line string, reason string")
+        for source in sources:
+            stored = set(self._dates(f"{self.root}/quarantine/source={source}", "file_date"))
+            for day in sorted(stored.intersection(days or ())):
+                nothing.write.mode("overwrite").parquet(
+                    f"{self.root}/quarantine/source={source}/file_date={_day(day)}")
         out = bad.select("source", "file_date", "line_no", "line", "reason")
         if days is not None:
             out = out.where(F.col("file_date").isin(sorted(set(days))))
@@ -154,15 +165,19 @@ class SnapshotStore:
 
     def versions(self, table: str) -> list[dt.date]:
         """Dates of the stored versions, from the folder listing (no data is read)."""
+        return self._dates(self.table_dir(table), PARTITION)
+
+    def _dates(self, folder: str, column: str) -> list[dt.date]:
+        """Dates of the partitions of `folder` by `column`."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.table_dir(table))
+        path = jvm.org.apache.hadoop.fs.Path(folder)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
         found = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{PARTITION}="):
+            if status.isDirectory() and name.startswith(f"{column}="):
                 found.append(dt.date.fromisoformat(name.split("=", 1)[1]))
         return sorted(found)
 

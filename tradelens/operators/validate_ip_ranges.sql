@@ -4,4 +4,5 @@ UNION ALL
 SELECT 'overlap', a.ip_start, a.ip_end, b.ip_start
 FROM ip_ranges a JOIN ip_ranges b
   ON a.ip_start <= b.ip_start AND b.ip_start <= a.ip_end
- AND NOT (a.ip_start = b.ip_start AND a.ip_end = b.ip_end AND a.country IS NOT DISTINCT FROM b.country)
+ AND (a.ip_start < b.ip_start OR a.ip_end < b.ip_end
+   OR (a.ip_end = b.ip_end AND coalesce(a.country, '') < coalesce(b.country, '')))

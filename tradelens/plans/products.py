@@ -20,8 +20,12 @@ def product_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def visitors(weblogs: DataFrame) -> DataFrame:
-    """Distinct (country, user_name) of weblogs rows with a country."""
-    return weblogs.where(F.col("country").isNotNull()).select("country", "user_name").distinct()
+    """Distinct (country, user_name) of weblogs rows with both.
+
+    Every use filters alike, so that Spark reads the logs once.
+    """
+    return weblogs.where(F.col("country").isNotNull() & F.col("user_name").isNotNull()).select(
+        "country", "user_name").distinct()
 
 
 def top_country_visitors(weblogs: DataFrame) -> DataFrame:

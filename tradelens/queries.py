@@ -187,11 +187,11 @@ def users_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hits_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.hits_by_device(Datasets(spark, tables_dir).weblogs)
+    return traffic.hits_by_device(Datasets(spark, tables_dir).visits)
 
 
 def most_used_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.most_used_devices(Datasets(spark, tables_dir).weblogs)
+    return traffic.most_used_devices(Datasets(spark, tables_dir).visits)
 
 
 def top_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +317,7 @@ def validate_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per feed and day outside their delivery window."""
     ds = Datasets(spark, tables_dir)
-    return quality.late_row_report(ds.direct_orders, ds.leads, ds.weblogs)
+    return quality.late_row_report(ds.direct_orders, ds.leads, ds.visits)
 
 
 def shared_logins(spark: SparkSession, tables_dir: str) -> DataFrame:

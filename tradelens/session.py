@@ -21,8 +21,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    It is read from the session. Only when the session names none (a local
-    run) is a fresh local folder set as the checkpoint directory.
+    It is read from the session. Only where a local session names none is a
+    fresh local folder set as the checkpoint directory; on a cluster its
+    executors could not share one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -31,6 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tradelens-checkpoint-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

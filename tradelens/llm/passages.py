@@ -160,8 +160,11 @@ def remove_repeats(documents: DataFrame, window: int = 20, digest: bool = False)
     single = marked.withColumn("text", F.when(~F.col("is_copy") & F.col("doc_id").isNotNull(), F.col("text"))).drop("is_copy")
 
     halves = single.mapInArrow(_half_windows(window), "half long, doc_id long, at int")
-    repeated = halves.groupBy("half").count().where("count > 1").select("half")
-    places = halves.join(repeated, "half", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("halves"))
+    # A key of its own makes the join shuffle both sides anew; Spark then splits a very common half window.
+    key = F.bitwise_not("half").alias("key")
+    repeated = halves.groupBy("half").count().where("count > 1").select(key)
+    places = halves.select(key, "doc_id", "at").join(repeated, "key", "left_semi").groupBy("doc_id").agg(
+        F.collect_list("at").alias("halves"))
     windows = single.join(places, "doc_id", "left").mapInArrow(
         _full_windows(window), "key long, check int, doc_id long, at int")
     among_equal = Window.partitionBy("key", "check").orderBy("doc_id", "at")

@@ -83,3 +83,18 @@ def test_monthly_sales_stream_equals_batch(spark, landing, tmp_path):
     jobs._await(jobs.monthly_sales_stream(spark, dfolder, lfolder, folders))
     got = jobs.read_monthly_sales(spark, folders, ds.platform_orders, ds.products)
     assert _rows(got) == _rows(queries.monthly_sales(spark, tables_dir("sf0.001")))
+
+
+def test_hourly_traffic_newest_first_over_a_restart(spark, landing, tmp_path):
+    ds, _ = landing
+    lines, first, second = _rounds(ds, "access_log_lines", "log_date")
+    folder, folders = str(tmp_path / "logs"), jobs.StreamFolders(str(tmp_path / "out"))
+    middle = len(first) // 2
+    # Lines weeks late count as well, and merging old results changes nothing.
+    for days in (second, first[middle:], first[:middle]):
+        _land(lines, folder, "log_date", days)
+        jobs._await(jobs.hourly_country_traffic_stream(spark, folder, ds.ip_ranges, folders, fold_every=2))
+    assert sorted(p.name for p in (tmp_path / "out" / "hourly_users").iterdir()) == ["batch=0", "batch=2", "folded=1"]
+    weblogs = ds.weblogs.where("created_date IS NOT NULL").groupBy(
+        F.date_trunc("hour", "created_date"), "country").agg(F.count("*"), F.count_distinct("user_name"))
+    assert _rows(jobs.read_hourly_country_traffic(spark, folders)) == _rows(weblogs)

@@ -146,8 +146,8 @@ def reports_by_day(store: SnapshotStore, first: dt.date, last: dt.date) -> dict[
     }
 
 
-# Row order inside each day's report file.
-REPORT_ORDER = {
-    "monthly_sales": [F.desc_nulls_last("monthly_profit"), F.asc("sale_year"), F.asc("sale_month")],
-    "most_used_devices": [F.desc("total_devices"), F.asc("device")],
-}
+def report_order(report: str) -> list[Column]:
+    """Row order of a report; empty where it has none."""
+    if report == "monthly_sales":
+        return [F.desc_nulls_last("monthly_profit"), F.asc("sale_year"), F.asc("sale_month")]
+    return [F.desc("total_devices"), F.asc("device")] if report == "most_used_devices" else []

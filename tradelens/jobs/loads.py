@@ -145,8 +145,7 @@ def daily_refresh(inputs: Datasets, store: SnapshotStore, day: dt.date) -> DataF
         store.version(table, previous)
     audit = LoadAudit(inputs.spark, store.root)
     rows = load_days(inputs, store, audit, [day])
-    _, _, _, bad = _day_inputs(inputs, [day])
-    quarantined = bad.count()
+    quarantined = store.quarantined_rows(FEED_SOURCES, day)
     reports = _write_reports(store, audit, day)
     summary = [("orders_added", rows.get((day, "orders"), 0)),
                ("leads_added", rows.get((day, "leads"), 0)),
@@ -199,12 +198,12 @@ def _one_dimension_version(store: SnapshotStore, days: list[dt.date]) -> bool:
 
 def write_reports_for_days(store: SnapshotStore, audit: LoadAudit, days: list[dt.date]) -> None:
     """Write the four reports of every day in `days`, each report in one distributed pass."""
-    from tradelens.jobs.day_reports import REPORT_ORDER, reports_by_day
+    from tradelens.jobs.day_reports import report_order, reports_by_day
     attempts = audit.start([(d, r) for d in days for r in REPORTS])
     try:
         written = {}
         for name, df in reports_by_day(store, min(days), max(days)).items():
-            counts = store.write_reports_by_day(df, name, days, REPORT_ORDER.get(name))
+            counts = store.write_reports_by_day(df, name, days, report_order(name))
             written.update({(d, name): n for d, n in counts.items()})
     except Exception as error:
         audit.fail(attempts, error)

@@ -5,7 +5,7 @@ Layout under one root folder:
     tables/<table>/load_date=<D>/     day partitions (orders, leads, weblogs) or
                                       full versions (companies, customers, products)
     quarantine/<source>/file_date=<D>/
-    reports/<report>/load_date=<D>/   one CSV file with a header
+    reports/<report>/load_date=<D>/   CSV with a header
     audit/                            append-only load events
 
 A day partition holds the rows loaded that day, so the state as of D is every
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens import schemas
+from tradelens.sources.files import partition_values, write_report_csv
 
 DAY_TABLES = {
     "orders": T.StructType(schemas.ORDER_FIELDS),
@@ -123,23 +124,29 @@ class SnapshotStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy("source", "file_date")
          .parquet(f"{self.root}/quarantine"))
 
+    def quarantined_rows(self, sources: Iterable[str], day: dt.date) -> int:
+        """How many lines of one file date the quarantine holds for `sources`."""
+        folders = [f"{self.root}/quarantine/source={s}" for s in sources]
+        stored = [f"{f}/file_date={_day(day)}" for f in folders if day in self._dates(f, "file_date")]
+        return self.spark.read.parquet(*stored).count() if stored else 0
+
     def write_report(self, df: DataFrame, report: str, day) -> int:
-        """Write a report for a date as one CSV file with a header, replacing it."""
-        (df.coalesce(1).write.mode("overwrite").option("header", True)
-         .csv(self.report_dir(report, day)))
+        """Write a report for a date as CSV with a header, replacing it."""
+        write_report_csv(df, self.report_dir(report, day))
         return self.spark.read.option("header", True).csv(self.report_dir(report, day)).count()
 
     def write_reports_by_day(self, df: DataFrame, report: str, days: Iterable[dt.date],
                              order: list | None = None) -> dict[dt.date, int]:
         """Replace a report's files for several days from one DataFrame with a load_date.
 
-        Each day's rows go to one CSV file with a header, in `order`. Days
-        without rows get a header-only file. Returns the rows written per day.
+        Each day's rows go to CSV files with a header, each in `order`; only a
+        large day takes more than one. Days without rows get a header-only
+        file. Returns the rows written per day.
         """
         days = sorted(set(days))
         rows = df.where(F.col(PARTITION).isin(days))
         folder = f"{self.root}/reports/{report}"
-        (rows.repartition(PARTITION).sortWithinPartitions(PARTITION, *(order or []))
+        (rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *(order or []))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("header", True).partitionBy(PARTITION).csv(folder))
         written = (self.spark.read.option("header", True).csv(folder)
@@ -151,6 +158,20 @@ class SnapshotStore:
                 self.write_report(empty, report, day)
         return {day: counts.get(day, 0) for day in days}
 
+    def keep_table(self, df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
+        """Write a whole table, in folders by `partition` if given, and return what was stored."""
+        path = f"{self.root}/current/{name}"
+        if partition:
+            df.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+        else:
+            df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+    def keep_quarantine(self, bad: DataFrame) -> DataFrame:
+        """Write rejected lines per source and date and return what was stored."""
+        self.write_quarantine(bad)
+        return self.spark.read.schema(bad.schema).parquet(f"{self.root}/quarantine").select(bad.columns)
+
     # reads
     def read(self, table: str) -> DataFrame:
         """Every stored partition of a table, with its load_date."""
@@ -169,17 +190,7 @@ class SnapshotStore:
 
     def _dates(self, folder: str, column: str) -> list[dt.date]:
         """Dates of the partitions of `folder` by `column`."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{column}="):
-                found.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(found)
+        return [dt.date.fromisoformat(v) for v in partition_values(self.spark, folder, column)]
 
     def version(self, table: str, as_of) -> DataFrame:
         """A versioned table as it stood on `as_of`: its latest version up to then."""

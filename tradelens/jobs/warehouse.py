@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens import schemas
+from tradelens.jobs.day_reports import report_order
+from tradelens.sources.files import read_report_csv, write_single_csv
 
 # Declared column types of the four base tables, in column order.
 BASE_TABLE_DDL = {
@@ -110,9 +112,8 @@ def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], csv_root
     version = uuid.uuid4().hex[:12]
     for name, df in reports.items():
         folder = f"{csv_root.rstrip('/')}/{name}/{version}"
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(folder)
-        loaded = (spark.read.schema(REPORT_SCHEMAS[name]).option("header", True)
-                  .option("mode", "FAILFAST").csv(folder))
+        write_single_csv(df, folder, report_order(name))
+        loaded = read_report_csv(spark, folder, REPORT_SCHEMAS[name])
         table = f"{database}.{name}__v{version}"
         loaded.write.mode("overwrite").format("parquet").saveAsTable(table)
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {table}")

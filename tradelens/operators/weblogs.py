@@ -11,8 +11,6 @@ from tradelens.functions.logs import ipv4_number, log_time_to_utc
 # Addresses are matched to ranges inside buckets of 2**16 addresses, so the
 # range join is an equi-join on the bucket plus a range check.
 BUCKET_BITS = 16
-# Largest bucketed lookup that is shipped whole to every task.
-BROADCAST_BUCKET_ROWS = 2_000_000
 MAX_ADDRESS = 4294967295
 
 
@@ -28,18 +26,16 @@ def bucketed_ranges(ip_ranges: DataFrame, bucket_bits: int = BUCKET_BITS) -> Dat
         F.col("country").alias("_range_country"))
 
 
-def geolocate_ips(rows: DataFrame, ip_ranges: DataFrame, ip_col: str = "client_ip",
-                  broadcast_limit: int = BROADCAST_BUCKET_ROWS) -> DataFrame:
+def geolocate_ips(rows: DataFrame, ip_ranges: DataFrame, ip_col: str = "client_ip") -> DataFrame:
     """Add `country`: the country of the non-overlapping range holding the IPv4 address.
 
     Non-IPv4 hosts, addresses in no range and ranges without a country give
     NULL. Every input row comes out exactly once (ranges do not overlap).
-    The bucketed lookup is broadcast only when its row count is within
-    `broadcast_limit`; a larger lookup is joined by shuffling on the bucket.
+    Ranges do not overlap, so the bucketed lookup has at most one row per range
+    and bucket more than the ranges. Spark sends it to every task while its size
+    is below the broadcast threshold, and shuffles on the bucket beyond that.
     """
     lookup = bucketed_ranges(ip_ranges)
-    if broadcast_limit and lookup.count() <= broadcast_limit:
-        lookup = F.broadcast(lookup)
     addressed = rows.withColumn("_ip", ipv4_number(F.col(ip_col))).withColumn(
         "_ip_bucket", F.shiftright("_ip", BUCKET_BITS))
     cond = ((F.col("_ip_bucket") == F.col("_bucket"))
@@ -58,11 +54,11 @@ def parse_log_times(rows: DataFrame) -> DataFrame:
     return rows.withColumn("created_date", log_time_to_utc(F.col("log_time")))
 
 
-def enrich_access_log(parsed: DataFrame, ip_ranges: DataFrame, **geo) -> DataFrame:
+def enrich_access_log(parsed: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Parsed log rows to weblogs: login, country, device and UTC time per request."""
     located = geolocate_ips(
         parsed.select("log_date", "line_no", "client_ip", "user_name", "log_time", "user_agent"),
-        ip_ranges, **geo)
+        ip_ranges)
     return (located.transform(classify_devices).transform(parse_log_times)
             .select("log_date", "line_no", "user_name", "country", "device", "created_date"))
 

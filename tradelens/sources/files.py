@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -17,10 +19,38 @@ def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
-    """A report as one CSV file with a header, replacing what `path` held."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """A report as CSV files with a header, replacing what `path` held."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str, order: Sequence[Column] = ()) -> None:
+    """A report as one CSV file with a header, its rows in `order`.
+
+    The rows are computed in parallel; only the finished ones go to the writer.
+    """
+    write_report_csv(df.repartition(1).sortWithinPartitions(*order) if order else df.repartition(1), path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A report CSV with its header skipped, typed by `schema`; malformed rows fail the read."""
     return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def partition_values(spark: SparkSession, folder: str, column: str,
+                     finished: bool = False) -> list[str]:
+    """Values of the folders `<column>=<value>` in `folder`, from its listing.
+
+    With `finished`, only of those whose write has ended.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{column}=") and (
+                not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
+            found.append(name.split("=", 1)[1])
+    return sorted(found)

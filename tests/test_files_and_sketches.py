@@ -5,8 +5,9 @@ from decimal import Decimal
 
 from tests.conftest import tables_dir
 from tradelens import queries, schemas
+from tradelens.jobs.day_reports import report_order
 from tradelens.jobs.warehouse import REPORT_SCHEMAS
-from tradelens.sources.files import read_report_csv, read_seed_csv, write_report_csv
+from tradelens.sources.files import read_report_csv, read_seed_csv, write_single_csv
 
 
 def test_seed_csv_keeps_bad_values_as_null(spark, tmp_path):
@@ -24,7 +25,7 @@ def test_seed_csv_keeps_bad_values_as_null(spark, tmp_path):
 
 def test_report_csv_round_trip(spark, tmp_path):
     report = queries.monthly_sales(spark, tables_dir("sf0.001"))
-    write_report_csv(report, str(tmp_path / "monthly_sales"))
+    write_single_csv(report, str(tmp_path / "monthly_sales"), report_order("monthly_sales"))
     back = read_report_csv(spark, str(tmp_path / "monthly_sales"), REPORT_SCHEMAS["monthly_sales"])
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
     assert len(list((tmp_path / "monthly_sales").glob("part-*.csv"))) == 1

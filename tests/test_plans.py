@@ -2,6 +2,9 @@
 
 from tests.conftest import tables_dir
 from tradelens import queries
+from tradelens.datasets import Datasets
+from tradelens.operators import orders
+from tradelens.plans import leads, products, sales, traffic
 
 
 def _plan(df) -> str:
@@ -10,10 +13,14 @@ def _plan(df) -> str:
 
 def test_no_python_evaluation_in_reports(spark):
     tables = tables_dir("sf0.001")
-    for name in ["monthly_sales", "enrich_access_log", "most_popular_products", "order_upsert",
-                 "check_constraints", "top_products_per_country", "company_change_load"]:
-        plan = _plan(getattr(queries, name)(spark, tables))
-        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+    ds = Datasets(spark, tables)
+    plans = [_plan(df) for df in (
+        sales.monthly_sales(ds.orders, ds.products), ds.weblogs,
+        products.most_popular_products(ds.orders, ds.customers, ds.weblogs),
+        orders.order_upsert(ds.platform_orders, ds.new_orders),
+        *[getattr(queries, name)(spark, tables) for name in (
+            "check_constraints", "top_products_per_country", "sales_by_last_visit", "visitor_sessions")])]
+    assert not [plan for plan in plans if "EvalPython" in plan or "PythonUDF" in plan]
 
 
 def test_geolocation_is_a_hash_join(spark):
@@ -23,6 +30,24 @@ def test_geolocation_is_a_hash_join(spark):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = _plan(queries.total_leads(spark, tables_dir("sf0.001")))
+    plan = _plan(leads.total_leads(Datasets(spark, tables_dir("sf0.001")).orders))
     platform_scan = [line for line in plan.splitlines() if "platform_orders" in line]
     assert platform_scan and all("prod_quote_price" not in line for line in platform_scan)
+
+
+def test_device_reports_skip_the_address_lookup(spark):
+    plan = _plan(traffic.most_used_devices(Datasets(spark, tables_dir("sf0.001")).visits))
+    assert "Join" not in plan and "ip_ranges" not in plan
+
+
+def test_constraint_joins_see_keys_not_rows(spark):
+    plan = _plan(queries.check_constraints(spark, tables_dir("sf0.001")))
+    assert plan.count("direct_feed_lines.parquet") <= 4
+
+
+def test_popular_products_read_the_logs_once(spark):
+    ds = Datasets(spark, tables_dir("sf0.001"))
+    df = products.most_popular_products(ds.orders, ds.customers, ds.weblogs)
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("access_log_lines") - final.count("ReusedExchange") <= 1

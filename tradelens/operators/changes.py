@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.operators.latest import latest_per_key
@@ -67,14 +67,14 @@ def stage_order(changes: DataFrame) -> list[Column]:
             F.col("line_no")]
 
 
-def apply_company_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
-    """Companies after applying change files in order, one row per company id.
+def _effective_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Change lines that set a name, with their position in the order of applying.
 
     An insert line sets the name, adding the id if new. An update line sets
     the name only if the id exists at that moment (in `companies` or from an
-    earlier insert line). The last effective line of an id wins. Since ids
-    are never removed, "exists at that moment" reduces to a comparison with
-    the id's first insert, so no line-by-line replay is needed.
+    earlier insert line). Since ids are never removed, "exists at that moment"
+    reduces to a comparison with the id's first insert, so no line-by-line
+    replay is needed.
     """
     lines = changes.select("company_id", "company_name", "change_kind",
                            _change_position(changes).alias("_pos"))
@@ -82,14 +82,39 @@ def apply_company_changes(companies: DataFrame, changes: DataFrame) -> DataFrame
                     .groupBy("company_id").agg(F.min("_pos").alias("_first_insert")))
     known = companies.select("company_id").distinct().withColumn("_known", F.lit(True))
     flagged = lines.join(first_insert, "company_id", "left").join(known, "company_id", "left")
-    effective = flagged.where(
+    return flagged.where(
         (F.col("change_kind") == "insert") | F.col("_known").isNotNull()
         | (F.col("_first_insert") < F.col("_pos")))
-    winners = latest_per_key(effective, ["company_id"], ["_pos"], COMPANY_COLUMNS)
+
+
+def apply_company_changes(companies: DataFrame, changes: DataFrame) -> DataFrame:
+    """Companies after applying change files in order, one row per company id.
+
+    The last line that sets a company's name wins.
+    """
+    winners = latest_per_key(_effective_changes(companies, changes), ["company_id"], ["_pos"], COMPANY_COLUMNS)
     untouched = companies.join(winners.select("company_id"), "company_id", "left_anti")
     return untouched.select(*COMPANY_COLUMNS).unionByName(winners)
 
 
+def company_name_history(companies: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per company and unbroken period with one name, from valid_from until valid_to.
+
+    A name from `companies` has no valid_from and one that still holds no
+    valid_to. Of one date only the last name counts. A company has at most one
+    row per change date here, so its window stays small.
+    """
+    daily = latest_per_key(
+        _effective_changes(companies, changes).withColumn("valid_from", F.col("_pos.d")),
+        ["company_id", "valid_from"], ["_pos"], [*COMPANY_COLUMNS, "valid_from"])
+    names = companies.select(*COMPANY_COLUMNS, F.lit(None).cast("date").alias("valid_from")).unionByName(daily)
+    dates = Window.partitionBy("company_id").orderBy(F.asc_nulls_first("valid_from"))
+    started = names.select("*", F.row_number().over(dates).alias("_n"),
+                           F.lag("company_name").over(dates).alias("_before")).where(
+        (F.col("_n") == 1) | ~F.col("company_name").eqNullSafe(F.col("_before")))
+    return started.select(*COMPANY_COLUMNS, "valid_from", F.lead("valid_from").over(dates).alias("valid_to"))
+
+
 def companies_as_of(companies: DataFrame, changes: DataFrame, as_of) -> DataFrame:
     """Companies after the change files delivered on or before `as_of`."""
     return apply_company_changes(

@@ -70,6 +70,23 @@ def order_upsert(platform_orders: DataFrame, new_orders: DataFrame,
         ["load_date"] + ORDER_COLUMNS)
 
 
+def order_id_conflicts(platform_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """Order ids with at least two different rows, and how many rows each source has of them.
+
+    Equal rows are counted first, so that an id delivered very often is small
+    before its rows meet. NULL equals NULL.
+    """
+    rows = platform_orders.select(F.lit("platform").alias("source"), *ORDER_COLUMNS).unionByName(
+        new_orders.select("source", *ORDER_COLUMNS)).where(F.col("order_id").isNotNull())
+    sources = ["platform", "direct", "lead"]
+    different = rows.groupBy(*ORDER_COLUMNS).agg(
+        *[F.count_if(F.col("source") == s).alias(f"{s}_rows") for s in sources])
+    return (different.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        *[F.sum(f"{s}_rows").alias(f"{s}_rows") for s in sources])
+        .where(F.col("versions") > 1))
+
+
 def lead_latest_state(leads: DataFrame) -> DataFrame:
     """One current row per CRM lead: the row of the latest extract (feed date, line)."""
     return latest_per_key(leads.where(F.col("crm_lead_id").isNotNull()), ["crm_lead_id"],

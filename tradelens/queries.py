@@ -2,7 +2,9 @@
 
 These are the entry points a scheduler or a notebook calls. Each one reads
 the input tables under `tables_dir`, applies the library's operators and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a DataFrame. Most are lazy. Parsing queries first store the lines that
+they reject, and the standard reports and current tables are written and read
+back; all such files go to a new folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradelens.datasets import Datasets
 from tradelens.operators import changes, orders, quality, weblogs
-from tradelens.plans import leads, products, sales, traffic
+from tradelens.plans import leads, products, sales, traffic, visits
 
 # Dates and ids the standard queries are asked for.
 AS_OF = dt.date(2024, 8, 15)
@@ -25,23 +27,31 @@ CHOSEN_CUSTOMER = 42
 # Parsing -------------------------------------------------------------------
 
 def parse_direct_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Direct-order file lines, checked and typed as order rows."""
-    return Datasets(spark, tables_dir).direct_orders
+    """Direct-order file lines, checked and typed as order rows; bad lines are quarantined."""
+    feed = Datasets(spark, tables_dir).direct_feed
+    _store(spark, "direct_feed").write_quarantine(feed.bad)
+    return feed.good
 
 
 def parse_lead_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CRM lead extract lines, checked and typed; every good lead row kept."""
-    return Datasets(spark, tables_dir).leads
+    """The stored leads table: every good CRM lead line; bad lines are quarantined."""
+    feed, store = Datasets(spark, tables_dir).lead_feed, _store(spark, "lead_feed")
+    store.write_quarantine(feed.bad)
+    return store.keep_table(feed.good, "leads", "feed_date")
 
 
 def parse_company_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Company insert and update file lines, checked and typed."""
-    return Datasets(spark, tables_dir).changes.good
+    """Company insert and update file lines, checked and typed; bad lines are quarantined."""
+    changes = Datasets(spark, tables_dir).changes
+    _store(spark, "change_files").write_quarantine(changes.bad)
+    return changes.good
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Access-log lines split into their nine combined-format fields."""
-    return Datasets(spark, tables_dir).access_log.good
+    """Access-log lines split into their nine fields; bad lines are quarantined."""
+    log = Datasets(spark, tables_dir).access_log
+    _store(spark, "access_log").write_quarantine(log.bad)
+    return log.good
 
 
 def parse_log_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,8 +61,8 @@ def parse_log_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected feed, log and change-file line with its source and reason."""
-    return Datasets(spark, tables_dir).quarantine
+    """Every rejected feed, log and change-file line, stored per source and date."""
+    return _store(spark, "quarantine").keep_quarantine(Datasets(spark, tables_dir).quarantine)
 
 
 # Orders --------------------------------------------------------------------
@@ -68,8 +78,8 @@ def combine_order_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accumulate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole order history with the date each row was loaded."""
-    return Datasets(spark, tables_dir).orders
+    """The whole order history, stored by the date each row was loaded."""
+    return _store(spark, "orders").keep_table(Datasets(spark, tables_dir).orders, "orders", "load_date")
 
 
 def orders_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -78,14 +88,22 @@ def orders_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -
 
 
 def order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per order id, later deliveries winning."""
+    """The stored current orders: one row per order id, later deliveries winning."""
     ds = Datasets(spark, tables_dir)
-    return orders.order_upsert(ds.platform_orders, ds.new_orders)
+    return _store(spark, "current_orders").keep_table(
+        orders.order_upsert(ds.platform_orders, ds.new_orders), "orders")
+
+
+def order_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids delivered with different contents."""
+    ds = Datasets(spark, tables_dir)
+    return orders.order_id_conflicts(ds.platform_orders, ds.new_orders)
 
 
 def lead_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per CRM lead, the latest extract winning."""
-    return orders.lead_latest_state(Datasets(spark, tables_dir).leads)
+    """The stored current leads: one row per CRM lead, the latest extract winning."""
+    return _store(spark, "current_leads").keep_table(
+        orders.lead_latest_state(Datasets(spark, tables_dir).leads), "leads")
 
 
 def key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +135,7 @@ def sales_with_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales and profit per calendar month, most profitable first."""
     ds = Datasets(spark, tables_dir)
-    return sales.monthly_sales(ds.orders, ds.products)
+    return _reported(spark, "monthly_sales", sales.monthly_sales(ds.orders, ds.products))
 
 
 def monthly_sales_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +161,7 @@ def monthly_sales_last_year(spark: SparkSession, tables_dir: str,
 
 def total_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Converted leads per customer."""
-    return leads.total_leads(Datasets(spark, tables_dir).orders)
+    return _reported(spark, "total_leads", leads.total_leads(Datasets(spark, tables_dir).orders))
 
 
 def leads_for_customer(spark: SparkSession, tables_dir: str,
@@ -173,8 +191,10 @@ def classify_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The weblogs table: login, country, device and UTC time per good log line."""
-    return Datasets(spark, tables_dir).weblogs
+    """The stored weblogs: login, country, device and UTC time per good log line."""
+    ds, store = Datasets(spark, tables_dir), _store(spark, "weblogs")
+    store.write_quarantine(ds.access_log.bad)
+    return store.keep_table(ds.weblogs, "weblogs", "log_date")
 
 
 def weblogs_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -191,7 +211,8 @@ def hits_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_used_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.most_used_devices(Datasets(spark, tables_dir).visits)
+    return _reported(spark, "most_used_devices",
+                     traffic.most_used_devices(Datasets(spark, tables_dir).visits))
 
 
 def top_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +244,23 @@ def top_country_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.top_country_by_month(Datasets(spark, tables_dir).weblogs)
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each login's visits to the site, separated by pauses of over 30 minutes."""
+    return visits.visitor_sessions(Datasets(spark, tables_dir).visits)
+
+
+def sales_by_last_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and sales by device and country of the customer's last visit before each order."""
+    ds = Datasets(spark, tables_dir)
+    return visits.sales_by_last_visit(ds.orders, ds.customers, ds.weblogs)
+
+
+def weblogs_by_customer_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per pair of the customer's own country and the one visited from."""
+    ds = Datasets(spark, tables_dir)
+    return visits.weblogs_by_customer_country(ds.weblogs, ds.customers, ds.country_codes)
+
+
 def library_device_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-level device names of each log row, beside the standard label."""
     from tradelens.functions.devices import detailed_device_label
@@ -245,7 +283,8 @@ def products_by_visitor_country(spark: SparkSession, tables_dir: str) -> DataFra
 
 def most_popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds = Datasets(spark, tables_dir)
-    return products.most_popular_products(ds.orders, ds.customers, ds.weblogs)
+    return _reported(spark, "most_popular_products",
+                     products.most_popular_products(ds.orders, ds.customers, ds.weblogs))
 
 
 def popular_products_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,6 +338,12 @@ def companies_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF
     return changes.companies_as_of(ds.companies, ds.changes.good, as_of)
 
 
+def company_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name each company has had, with the dates between which it held."""
+    ds = Datasets(spark, tables_dir)
+    return changes.company_name_history(ds.companies, ds.changes.good)
+
+
 # Quality -------------------------------------------------------------------
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,6 +384,19 @@ def _store(spark: SparkSession, name: str):
     return SnapshotStore(spark, new_workspace(spark, name))
 
 
+def _reported(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """The report as its CSV files hold it, in its order."""
+    from tradelens.jobs.day_reports import report_order
+    from tradelens.jobs.warehouse import REPORT_SCHEMAS
+    from tradelens.session import new_workspace
+    from tradelens.sources.files import read_report_csv, write_report_csv
+    path = f"{new_workspace(spark, 'report')}/{name}"
+    write_report_csv(report, path)
+    stored = read_report_csv(spark, path, REPORT_SCHEMAS[name])
+    order = report_order(name)
+    return stored.orderBy(*order) if order else stored
+
+
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First snapshot of the platform tables, with empty typed leads and weblogs."""
     from tradelens.jobs import loads

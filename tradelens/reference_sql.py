@@ -29,6 +29,7 @@ FRAGMENT_FILES = {file for _, file in FRAGMENTS}
 INPUT_TABLES = [
     "companies", "customers", "products", "platform_orders", "direct_feed_lines",
     "lead_feed_lines", "access_log_lines", "company_changes", "ip_ranges",
+    "country_codes",
 ]
 
 

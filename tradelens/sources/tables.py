@@ -70,6 +70,10 @@ class InputTables:
     def company_changes(self) -> DataFrame:
         return self.read("company_changes").select("change_date", "change_kind", "line_no", "line")
 
+    @cached_property
+    def country_codes(self) -> DataFrame:
+        return self.read("country_codes").select("alpha_2", "alpha_3")
+
     @cached_property
     def ip_ranges(self) -> DataFrame:
         return _typed(self.read("ip_ranges"), schemas.IP_RANGES)

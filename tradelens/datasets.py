@@ -11,10 +11,12 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelens import schemas
 from tradelens.operators.orders import accumulate_orders, combine_order_feeds, converted_lead_orders
 from tradelens.operators.weblogs import classify_devices, enrich_access_log, parse_log_times
 from tradelens.sources.access_log import parse_access_log
 from tradelens.sources.feeds import Parsed, parse_company_changes, parse_direct_feed, parse_lead_feed
+from tradelens.sources.files import read_dated_lines, read_seed_csv
 from tradelens.sources.tables import InputTables
 
 
@@ -75,3 +77,51 @@ class Datasets(InputTables):
         """Every rejected feed, log and change-file line, with its source and reason."""
         return reduce(DataFrame.unionByName, [
             self.direct_feed.bad, self.lead_feed.bad, self.access_log.bad, self.changes.bad])
+
+
+class RawFiles(Datasets):
+    """Daily files as delivered, in one folder per date under `root`.
+
+    A day without one of the files has no lines of it.
+    """
+
+    DIRECT, LEADS, LOG = "companycsv.csv", "leadcsv.csv", "weblogs.log"
+
+    def __init__(self, spark: SparkSession, root: str, ip_ranges: DataFrame):
+        super().__init__(spark, root)
+        self.ip_ranges = ip_ranges
+
+    @cached_property
+    def direct_feed_lines(self) -> DataFrame:
+        return read_dated_lines(self.spark, self.root, self.DIRECT, "feed_date")
+
+    @cached_property
+    def lead_feed_lines(self) -> DataFrame:
+        return read_dated_lines(self.spark, self.root, self.LEADS, "feed_date")
+
+    @cached_property
+    def access_log_lines(self) -> DataFrame:
+        return read_dated_lines(self.spark, self.root, self.LOG, "log_date")
+
+
+class SeedFiles(Datasets):
+    """The platform tables as headerless CSV files or folders `<root>/<table>.csv`."""
+
+    def _seed(self, table: str, schema) -> DataFrame:
+        return read_seed_csv(self.spark, f"{self.root}/{table}.csv", schema)
+
+    @cached_property
+    def companies(self) -> DataFrame:
+        return self._seed("companies", schemas.COMPANIES)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._seed("customers", schemas.CUSTOMERS)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self._seed("products", schemas.PRODUCTS)
+
+    @cached_property
+    def platform_orders(self) -> DataFrame:
+        return self._seed("orders", schemas.ORDERS)

@@ -18,15 +18,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.datasets import Datasets
+from tradelens.datasets import Datasets, RawFiles
+from tradelens.functions.logs import is_combined_line
 from tradelens.jobs.audit import LoadAudit
 from tradelens.jobs.store import DAY_TABLES, SnapshotStore
 from tradelens.operators.orders import PLATFORM_LOAD_DATE, combine_order_feeds, converted_lead_orders
 from tradelens.operators.weblogs import enrich_access_log
 from tradelens.plans import leads as lead_reports
 from tradelens.plans import products, sales, traffic
+from tradelens.schemas import DIRECT_FEED_FIELDS, LEAD_FEED_FIELDS
 from tradelens.sources.access_log import parse_access_log
-from tradelens.sources.feeds import parse_direct_feed, parse_lead_feed
+from tradelens.sources.feeds import is_feed_line, parse_direct_feed, parse_lead_feed
+from tradelens.sources.files import folder_names
 
 DAY_TABLE_NAMES = ["orders", "leads", "weblogs"]
 REPORTS = ["monthly_sales", "total_leads", "most_used_devices", "most_popular_products"]
@@ -85,6 +88,20 @@ def _day_inputs(inputs: Datasets, days: list[dt.date]):
     return new_orders, leads.good, weblogs, bad
 
 
+def load_raw_files(files: RawFiles, store: SnapshotStore) -> DataFrame:
+    """Load every dated folder of raw files; returns each line and whether it was accepted."""
+    names = folder_names(files.spark, files.root)
+    load_days(files, store, LoadAudit(files.spark, store.root), [dt.date.fromisoformat(n) for n in names])
+    sources = [
+        ("direct", files.direct_feed_lines, "feed_date", is_feed_line(F.col("line"), DIRECT_FEED_FIELDS)),
+        ("lead", files.lead_feed_lines, "feed_date", is_feed_line(F.col("line"), LEAD_FEED_FIELDS)),
+        ("log", files.access_log_lines, "log_date", is_combined_line(F.col("line"))),
+    ]
+    return reduce(DataFrame.unionByName, [
+        lines.select(F.lit(source).alias("source"), F.col(date).alias("file_date"), "line_no", "line",
+                     good.alias("accepted")) for source, lines, date, good in sources])
+
+
 def reports_as_of(store: SnapshotStore, day: dt.date) -> dict[str, DataFrame]:
     """The four reports over the state as of `day`."""
     orders = store.day_rows("orders", day)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens import schemas
-from tradelens.sources.files import partition_values, write_report_csv
+from tradelens.sources.files import partition_values, read_report_csv, write_report_csv
 
 DAY_TABLES = {
     "orders": T.StructType(schemas.ORDER_FIELDS),
@@ -184,6 +184,11 @@ class SnapshotStore:
         """A day table as it stood on `as_of`: every partition up to that date."""
         return self.read(table).where(F.col(PARTITION) <= F.lit(_day(as_of)).cast("date"))
 
+    def read_report(self, report: str, schema: T.StructType) -> DataFrame:
+        """Every stored day of a report, with its load_date."""
+        days = T.StructType([*schema.fields, T.StructField(PARTITION, T.DateType())])
+        return read_report_csv(self.spark, f"{self.root}/reports/{report}", days)
+
     def versions(self, table: str) -> list[dt.date]:
         """Dates of the stored versions, from the folder listing (no data is read)."""
         return self._dates(self.table_dir(table), PARTITION)

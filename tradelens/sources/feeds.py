@@ -64,6 +64,11 @@ def _quarantine(checked: DataFrame, source, date_col: str) -> DataFrame:
         F.col(REASON).alias("reason"))
 
 
+def is_feed_line(line: Column, fields: list[tuple[str, str]]) -> Column:
+    """Does the line have exactly these fields, each well formed?"""
+    return _typed_fields(line, fields)[1].isNull()
+
+
 def parse_direct_feed(lines: DataFrame) -> Parsed:
     """Direct-order lines to order rows: no lead, lead id -1.
 

@@ -8,10 +8,18 @@ forms, a time offset, '-' bytes, an unknown address and a junk line.
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tradelens import queries, schemas
+from tradelens.datasets import Datasets
+from tradelens.jobs import loads
+from tradelens.jobs.changes import load_company_changes
+from tradelens.jobs.store import SnapshotStore
+from tradelens.operators.changes import company_name_history
+from tradelens.operators.orders import PLATFORM_LOAD_DATE as BASE
+from tradelens.session import checkpoint_dir
 
 UTC = dt.timezone.utc
 
@@ -72,6 +80,7 @@ def golden(spark, tmp_path_factory):
     ], "change_date date, change_kind string, line_no bigint, line string")
     save("ip_ranges", [(3221225984, 3221226239, "AU"), (3325256704, 3325256959, "DE")],
          schemas.IP_RANGES)
+    save("country_codes", [(1, "AU", "AUS"), (2, "DE", "DEU")], "country_id bigint, alpha_2 string, alpha_3 string")
     return str(root)
 
 
@@ -135,3 +144,119 @@ def test_staged_company_changes(spark, golden):
         (1, "Acme"), (2, "Boreal"), (3, "Cobalt")]
     assert sorted(rows(queries.upsert_staged(spark, golden))) == [
         (1, "Acme"), (2, "Boreal"), (3, "Cobalt"), (4, "Dune")]
+
+
+def test_queries_leave_their_files(spark, golden):
+    for name in ("monthly_sales", "total_leads", "most_used_devices", "most_popular_products"):
+        found = getattr(queries, name)(spark, golden).inputFiles()
+        assert found and all(f.endswith(".csv") and f"/{name}/" in f for f in found)
+    stored = {"accumulate_orders": "/orders/load_date=", "order_upsert": "/orders/part-", "lead_latest_state": "/leads/part-",
+              "enrich_access_log": "/weblogs/log_date=", "parse_lead_feed": "/leads/feed_date=",
+              "quarantine_bad_lines": "/quarantine/source="}
+    for name, place in stored.items():
+        found = getattr(queries, name)(spark, golden).inputFiles()
+        assert found and all(place in f for f in found), name
+    for name in ("parse_direct_feed", "parse_access_log", "parse_company_changes"):
+        getattr(queries, name)(spark, golden)
+    bad = Path(checkpoint_dir(spark).removeprefix("file:")) / "tradelens"
+    for workspace, source in (("direct_feed", "direct_feed_lines"), ("access_log", "access_log_lines")):
+        assert list(bad.glob(f"{workspace}-*/quarantine/source={source}/file_date={DAY}/part-*"))
+
+
+def picked(df, *columns):
+    """The rows as a set, money as plain numbers."""
+    return {tuple(float(v) if isinstance(v, Decimal) else v for v in r) for r in df.selectExpr(*columns).collect()}
+
+
+def test_current_orders_and_leads(spark, golden):
+    assert picked(queries.order_upsert(spark, golden), "order_id", "load_date", "prod_id") == {
+        (100, BASE, 10), (101, DAY, 11), (102, BASE, 11), (103, BASE, 0), (200, DAY, 12)}
+    assert picked(queries.order_id_conflicts(spark, golden), "*") == {(101, 2, 1, 0, 1)}
+    assert picked(queries.lead_latest_state(spark, golden), "crm_lead_id", "line_no") == {(500, 1), (501, 2), (502, 3)}
+    assert picked(queries.lead_funnel_by_customer(spark, golden), "*") == {(1, 2, 0, 0.0), (3, 1, 1, 1.0)}
+    assert queries.orders_as_of(spark, golden, DAY).count() == 3
+    assert queries.orders_as_of(spark, golden, BASE).count() == 7
+    assert picked(queries.key_ranges(spark, golden), "*") == {
+        ("company_id", 1, 3), ("customer_id", 1, 3), ("prod_id", 10, 12), ("order_id", 100, 200),
+        ("crm_lead_id", 100, 500)}
+
+
+def test_company_versions_and_names(spark, golden, tmp_path):
+    ds, store = Datasets(spark, golden), SnapshotStore(spark, str(tmp_path))
+    store.write_partition(ds.companies, "companies", dt.date(2024, 1, 1))
+    changed = {(1, "Acme"), (2, "Boreal"), (3, "Cobalt"), (4, "Dune")}
+    assert picked(load_company_changes(store, ds.changes), "*") == changed
+    assert picked(queries.companies_as_of(spark, golden, DAY), "*") == changed
+    assert picked(queries.companies_as_of(spark, golden, dt.date(2024, 2, 1)), "*") == {
+        (1, "Acme"), (2, "Borealis"), (3, "Cobalt")}
+    assert picked(queries.company_name_history(spark, golden), "*") == {
+        (1, "Acme", None, None), (2, "Borealis", None, DAY), (2, "Boreal", DAY, None),
+        (3, "Cobalt", None, None), (4, "Dune", DAY, None)}
+
+
+def test_a_name_that_returns_starts_a_new_period(spark):
+    days = [dt.date(2024, 1, d) for d in (7, 14, 21, 28)]
+    lines = [(days[0], "update", 1, 1, "B"), (days[0], "update", 2, 1, "A"), (days[1], "update", 1, 1, None),
+             (days[2], "insert", 1, 1, None), (days[3], "update", 1, 1, "A"), (days[3], "update", 2, 9, "X")]
+    companies = spark.createDataFrame([(1, "A")], schemas.COMPANIES)
+    changes = spark.createDataFrame(
+        lines, "change_date date, change_kind string, line_no bigint, company_id bigint, company_name string")
+    assert picked(company_name_history(companies, changes), "*") == {
+        (1, "A", None, days[1]), (1, None, days[1], days[3]), (1, "A", days[3], None)}
+
+
+def test_sales_by_company_supplier_and_product(spark, golden):
+    assert picked(queries.company_catalog(spark, golden), "prod_id", "company_id", "supplier_id", "prod_unit_price") == {
+        (10, 1, 3, 4.0), (10, 2, 3, 4.0), (11, 1, 3, 10.5), (11, 2, 3, 10.5), (12, 1, 2, 100.0)}
+    costed = picked(queries.sales_with_cost(spark, golden), "company_id", "prod_id", "sale_month", "total_sales",
+                    "total_units_sold")
+    assert costed == {(1, 10, 12, 10.0, 1), (1, 10, 1, 6.0, 1), (2, 11, 1, 10.505, 1), (1, 12, 2, 80.0, 1),
+                      (2, 10, 2, 5.0, 1), (1, 11, 2, 20.0, 1)}
+    money = ("sale_month", "monthly_sales", "monthly_profit")
+    assert picked(queries.monthly_sales_by_company(spark, golden), "company_id", *money) == {
+        (1, 12, 10.0, 6.0), (1, 1, 6.0, 2.0), (2, 1, 10.51, 0.01), (1, 2, 100.0, -10.5), (2, 2, 5.0, 1.0)}
+    assert picked(queries.supplier_sales_monthly(spark, golden), "supplier_id", *money) == {
+        (3, 12, 10.0, 6.0), (3, 1, 16.51, 2.01), (3, 2, 25.0, 10.5), (2, 2, 80.0, -20.0)}
+
+
+def test_products_of_visitors(spark, golden):
+    assert picked(queries.product_buyers(spark, golden), "customer_id", "prod_id", "user_name") == {
+        (1, 10, "ann"), (1, 12, "ann"), (2, 10, "bo"), (3, 11, "cy"), (3, 0, "cy")}
+    assert picked(queries.products_by_visitor_country(spark, golden), "prod_id", "country") == {
+        (10, "AU"), (12, "AU"), (11, "DE"), (0, "DE")}
+    assert picked(queries.top_products_per_country(spark, golden), "*") == {
+        ("AU", 1, 10, 3), ("AU", 2, 12, 1), ("DE", 1, 11, 2), ("DE", 2, 0, 1)}
+
+
+def test_traffic_by_hand(spark, golden):
+    assert picked(queries.device_mix_by_country(spark, golden), "*") == {
+        ("AU", "Apple Macintosh", 1, 1), ("AU", "Apple iPhone", 1, 1), ("DE", "Windows Desktop", 3, 1),
+        (None, "Apple Macintosh", 1, 1)}
+    assert picked(queries.top_country_by_month(spark, golden), "*") == {(2024, 2, "AU", 2)}
+    assert queries.weblogs_as_of(spark, golden, DAY).count() == 6
+    assert queries.weblogs_as_of(spark, golden, dt.date(2024, 2, 1)).count() == 0
+    sessions = picked(queries.visitor_sessions(spark, golden), "user_name",
+                      "date_format(session_start, 'HH:mm:ss')", "date_format(session_end, 'HH:mm:ss')", "requests")
+    assert sessions == {("ann", "08:00:00", "08:00:00", 1), ("ann", "11:00:00", "11:00:00", 1),
+                        ("bo", "09:00:00", "09:00:00", 1), ("cy", "10:00:00", "10:00:02", 3)}
+    assert picked(queries.weblogs_by_customer_country(spark, golden), "*") == {
+        ("AUS", "AU", 2, 2, True), ("AUS", None, 1, 1, None), ("DEU", "DE", 3, 1, True)}
+    assert picked(queries.sales_by_last_visit(spark, golden), "*") == {(None, None, 7, 181.505)}
+
+
+def test_quality_by_hand(spark, golden):
+    assert picked(queries.late_row_report(spark, golden), "*") == {
+        ("direct", DAY, 2, 0, 0, 0), ("lead", DAY, 3, 0, 0, 0), ("log", DAY, 6, 0, 0, 0)}
+    assert rows(queries.shared_logins(spark, golden)) == rows(queries.validate_ip_ranges(spark, golden)) == []
+
+
+def test_jobs_by_hand(spark, golden, tmp_path):
+    ds, store = Datasets(spark, golden), SnapshotStore(spark, str(tmp_path))
+    loads.initial_load(ds, store, dt.date(2024, 2, 1))
+    assert dict(rows(loads.daily_refresh(ds, store, DAY))) == {
+        "orders_added": 3, "leads_added": 3, "weblogs_added": 6, "quarantined": 3, "monthly_sales": 3,
+        "total_leads": 2, "most_used_devices": 3, "most_popular_products": 2}
+    assert dict(rows(queries.publish_reports(spark, golden))) == {
+        "monthly_sales": 3, "total_leads": 2, "most_used_devices": 3, "most_popular_products": 2}
+    assert picked(queries.warehouse_base_load(spark, golden), "*") == {
+        ("companies", 3, 0), ("customers", 3, 0), ("products", 3, 0), ("orders", 4, 0)}

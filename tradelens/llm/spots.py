@@ -9,6 +9,7 @@ as their sets' Jaccard index. All of it is DataFrame functions.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ au ce dans du elle en est et il la le les ne pas pour que qui sur un une
 con como de del el es esta las lo los no para por se su una y
 """.split())
 CHAIN = 2
+# A content word stands for itself if neither it nor so many content words before it follow an anchor.
+LONE = 7
 # Marks a content word that follows an anchor.
 MARK = "\u0001"
 
@@ -28,8 +31,9 @@ MARK = "\u0001"
 def spot_signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int = CHAIN) -> Column:
     """The sorted distinct hashes of a text's anchored chains.
 
-    Case and punctuation don't count. A text without a chain is described by its
-    words instead; null, empty and wordless texts get an empty array.
+    Case and punctuation don't count. In menus and lists, far from any anchor, words
+    stand for themselves; a text of anchors alone is described by them. Null, empty
+    and wordless texts get an empty array.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
@@ -42,8 +46,12 @@ def spot_signatures(text: Column, anchors: tuple[str, ...] = ANCHORS, chain: int
         return F.element_at(F.transform(F.array(array), then), 1)
 
     def chains(kept: Column) -> Column:
+        def lone(at: Column) -> Column:
+            anchored = [F.coalesce(F.get(kept, at - k).startswith(MARK), F.lit(False)) for k in range(1, LONE + 1)]
+            return reduce(Column.__and__, [~a for a in anchored])
+
         return F.array_compact(F.transform(kept, lambda w, i: F.when(
-            w.startswith(MARK), F.hash(w, *[F.get(kept, i + k) for k in range(1, chain)]))))
+            w.startswith(MARK), F.hash(w, *[F.get(kept, i + k) for k in range(1, chain)])).when(lone(i), F.hash(w))))
 
     return with_words(words, lambda all_words: with_words(
         with_words(F.array_compact(F.transform(all_words, lambda w, i: content(w, i, all_words))), chains),

@@ -193,8 +193,9 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 def _compare(rows: list[dict], similarity: float) -> pa.RecordBatch:
     """The exact links of a block, or between two blocks.
 
-    Gives for each text the number of documents it is linked to, and enough of
-    the links to connect what all of them connect: at most two a text.
+    Gives for each linked text the number of documents it is linked to, and the
+    text it was reached from, itself for the first of a group. These links are a
+    spanning forest: they connect what all of them connect.
     """
     ids, links = [r["doc_id"] for r in rows], []
     if len(rows) > 1:
@@ -205,12 +206,17 @@ def _compare(rows: list[dict], similarity: float) -> pa.RecordBatch:
         np.fill_diagonal(alike, False)
         if rows[0]["low"] != rows[0]["high"]:
             alike &= side[:, None] != side[None]
-        fresh = np.ones(len(rows), bool)
-        for k in np.flatnonzero(alike.any(axis=1)):
-            links.append((ids[k], int(copies[alike[k]].sum()), ids[int(alike[k].argmax())]))
-            reached = np.flatnonzero(alike[k] & fresh)
-            fresh[reached] = False
-            links += [(ids[k], 0, ids[j]) for j in reached]
+        left = alike.any(axis=1)
+        while left.any():
+            first = int(left.argmax())
+            left[first] = False
+            pending = [(first, first)]
+            while pending:
+                k, before = pending.pop()
+                links.append((ids[k], int(copies[alike[k]].sum()), ids[before]))
+                reached = np.flatnonzero(alike[k] & left)
+                left[reached] = False
+                pending += [(j, k) for j in reached]
     columns = zip(*links, strict=True) if links else ((), (), ())
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "links", "with"])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
@@ -137,30 +138,62 @@ class FormatAutomaton:
         return total
 
 
+def _half(example: str) -> int:
+    return zlib.crc32(example.encode()) % 2
+
+
+def _held_out(examples: list[str]) -> tuple[FormatAutomaton, FormatAutomaton]:
+    """For the strings of each half, an automaton inferred from the examples of the other half."""
+    return tuple(FormatAutomaton([e for e in examples if _half(e) != k]) for k in (0, 1))
+
+
+def _difference(token: str, credential: FormatAutomaton, word: FormatAutomaton) -> float:
+    return (credential.log_likelihood(token) - word.log_likelihood(token)) / len(token)
+
+
+# Up to this share of the long words outside the patterns can be credentials that no pattern states.
+UNSTATED, ROUNDS = 0.1, 10
+
+
 @dataclass
 class SecretFormats:
-    """What credentials and ordinary long words look like; without examples, nothing is a credential."""
+    """What credentials and ordinary long words look like; without examples, nothing is a credential.
+
+    The words may hold credentials that no pattern states. Those that look like
+    credentials to automata inferred without them are taken out, again and again as
+    the others then stand out more, so that they don't vouch for themselves.
+    `threshold` is the least score of a credential: halfway between the likest word
+    left and the least typical tenth of the credentials, held out in the same way.
+    """
 
     credentials: list[str]
     words: list[str]
 
+    def __post_init__(self):
+        self.threshold = math.inf
+        if not self.credentials:
+            return
+        credential, room = _held_out(self.credentials), int(len(self.words) * UNSTATED)
+        for _ in range(ROUNDS):
+            word = _held_out(self.words)
+            scored = sorted(((_difference(w, credential[_half(w)], word[_half(w)]), w) for w in self.words), reverse=True)
+            taken = sum(score > 0 for score, _ in scored[:room])
+            if not taken:
+                break
+            self.words, room = [w for _, w in scored[taken:]], room - taken
+        highest = max([0.0, *(score for score, _ in scored[taken:])])
+        typical = sorted(_difference(c, credential[_half(c)], word[_half(c)]) for c in self.credentials)
+        # Where most credentials don't stand out from words, there is no format to go by.
+        if typical[len(typical) // 2] > highest:
+            self.threshold = highest + max(0.25, (typical[len(typical) // 10] - highest) / 2)
+
     @cached_property
     def automata(self) -> tuple[FormatAutomaton, FormatAutomaton]:
         return FormatAutomaton(self.credentials), FormatAutomaton(self.words)
 
     def score(self, token: str) -> float:
         """How much likelier the token is as a credential, in nats a character."""
-        credential, word = self.automata
-        return (credential.log_likelihood(token) - word.log_likelihood(token)) / len(token)
-
-    @cached_property
-    def threshold(self) -> float:
-        """Halfway between the likest ordinary word and the least typical tenth of the credentials."""
-        if not self.credentials:
-            return math.inf
-        typical = sorted(map(self.score, self.credentials))[len(self.credentials) // 10]
-        highest = max([0.0, *map(self.score, self.words)])
-        return highest + max(0.25, (typical - highest) / 2)
+        return _difference(token, *self.automata)
 
 
 def learn_formats(documents: DataFrame, text_column: str = "text", key: str = "doc_id",

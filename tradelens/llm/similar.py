@@ -23,8 +23,6 @@ from tradelens.llm.hashing import Words, mixed, run_hashes
 from tradelens.llm.samples import checkpointed
 
 PLACES = 64
-# A node's children are expected to hold this share of like pairs together, at the least.
-KEPT_A_RUN = 0.6
 BUCKET_ROWS, DEEPEST = 500, 6
 BLOCK_ROWS = 1000
 SKETCHED = "doc_id long, set_a long, set_b long, sketch array<int>"
@@ -72,20 +70,42 @@ def _sketches(n: int):
     return run
 
 
+def _child(path: Column, sketch: Column, k: int = 0) -> Column:
+    """The node a text goes on to by the k-th place of the sketch that is sampled at a node."""
+    place = F.pmod(F.xxhash64(path, F.lit(k)), F.lit(PLACES)).cast("int")
+    return F.xxhash64(path, F.lit(k), F.get(sketch, place))
+
+
 def _children(path: Column, sketch: Column) -> Column:
-    """The nodes a text goes on to: one place of the sketch is sampled, and at every fourth node two."""
-    def child(k: int) -> Column:
-        place = F.pmod(F.xxhash64(path, F.lit(k)), F.lit(PLACES)).cast("int")
-        return F.xxhash64(path, F.lit(k), F.get(sketch, place))
+    """The nodes a text goes on to below the first: one place is sampled, and at every other node two."""
+    return F.array_compact(F.array(_child(path, sketch), F.when(F.pmod(F.xxhash64(path), F.lit(2)) == 0, _child(path, sketch, 1))))
+
 
-    return F.array_compact(F.array(child(0), F.when(F.pmod(F.xxhash64(path), F.lit(4)) == 0, child(1))))
+def runs_needed(similarity: float, recall: float) -> int:
+    """The runs that bring two texts of this similarity together with a chance of `recall`, however deep they are split.
+
+    All runs share one sketch, so the chance is averaged over the places where two sketches can agree.
+    """
+    places = np.arange(PLACES + 1)
+    chance = np.array([math.comb(PLACES, k) * similarity ** k * (1 - similarity) ** (PLACES - k) for k in range(PLACES + 1)])
+    if chance[0] >= 1 - recall:
+        raise ValueError(f"sketches of {PLACES} places can't find texts of similarity {similarity} with a chance of {recall}")
+    together = np.ones(PLACES + 1)
+    for _ in range(DEEPEST - 1):
+        parted = 1 - places / PLACES * together
+        together = 1 - (parted + parted ** 2) / 2
+    together *= places / PLACES
+    runs = 1
+    while chance @ (1 - together) ** runs > 1 - recall:
+        runs += 1
+    return runs
 
 
 def chosen_paths(sketches: DataFrame, runs: int) -> DataFrame:
     """The buckets that texts end up in: `doc_id` and `path`, without texts that are alone there."""
     roots = F.sequence(F.lit(1), F.lit(runs))
-    level = sketches.select("doc_id", F.explode(F.flatten(F.transform(
-        roots, lambda r: _children(r.cast("long"), F.col("sketch"))))).alias("path"))
+    level = sketches.select("doc_id", F.explode(F.transform(
+        roots, lambda r: _child(r.cast("long"), F.col("sketch")))).alias("path"))
     ended = None
     for depth in range(1, DEEPEST + 1):
         level = checkpointed(level)
@@ -254,8 +274,7 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8, n: int = 5, rec
     holders = equal.select(F.col("holder").alias("doc_id"), "copies")
     distinct = checkpointed(sketches.join(holders, "doc_id", "left_semi").select("doc_id", "sketch"))
 
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - KEPT_A_RUN))
-    buckets = chosen_paths(distinct, runs).join(distinct, "doc_id")
+    buckets = chosen_paths(distinct, runs_needed(similarity, recall)).join(distinct, "doc_id")
     near = buckets.repartition("path").sortWithinPartitions("path", "doc_id").mapInArrow(_bucket_links(similarity), "a long, b long")
     groups = connected(near)
 

@@ -3,9 +3,12 @@
 Every text gets a sketch of minima of hashed n-grams. In each run, texts are
 split recursively: at a node one or two places of the sketch are sampled, and
 texts with the same minimum there go on together. Like texts tend to stay
-together, others part soon. Small buckets, and those that splitting no longer
-helps, are compared one by one. Runs are repeated until the target recall.
-What was found together is then compared exactly, in blocks of bounded size.
+together, others part soon. Small buckets are compared one by one. In a large
+one, every text is first held against a few leaders: what is very like a leader
+is linked to it and goes no further, since splitting wouldn't part them. So a
+large group of near copies ends where it is met first. Runs are repeated until
+the target recall. What was found together is then compared exactly, in blocks
+of bounded size.
 """
 
 from __future__ import annotations
@@ -24,6 +27,11 @@ from tradelens.llm.samples import checkpointed
 
 PLACES = 64
 BUCKET_ROWS, DEEPEST = 500, 6
+# Texts of a large bucket that all others there are held against.
+LEADERS = 3
+# A text that agrees with a leader in this share of places stays with it. What is like
+# the text then still agrees with the leader in enough places to be linked to it, too.
+COVERED = 0.87
 BLOCK_ROWS = 1000
 SKETCHED = "doc_id long, set_a long, set_b long, sketch array<int>"
 
@@ -101,24 +109,62 @@ def runs_needed(similarity: float, recall: float) -> int:
     return runs
 
 
-def chosen_paths(sketches: DataFrame, runs: int) -> DataFrame:
-    """The buckets that texts end up in: `doc_id` and `path`, without texts that are alone there."""
+def least_agreement(similarity: float) -> float:
+    """In how many places the sketches of texts agree that may be so similar; four standard errors are left for chance."""
+    return (similarity - 0.05 - 4 * math.sqrt(similarity * (1 - similarity) / PLACES)) * PLACES
+
+
+def _led(inside: DataFrame) -> DataFrame:
+    """Add `leaders`: for each text of a bucket, how many places of its sketch agree with each leader's."""
+    marked = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("mark"), "doc_id", "sketch")) for k in range(LEADERS)]
+    leaders = inside.groupBy("path").agg(F.array(*marked).alias("_leaders"))
+
+    def agreement(leader: Column) -> Column:
+        same = F.filter(F.zip_with("sketch", leader["sketch"], lambda x, y: x == y), lambda equal: equal)
+        return F.struct(leader["doc_id"].alias("doc_id"), F.size(same).alias("same"))
+
+    return inside.join(leaders, "path").withColumn("leaders", F.transform("_leaders", agreement)).drop("_leaders")
+
+
+def _in_blocks(level: DataFrame, large: DataFrame) -> DataFrame:
+    """Buckets that stay large are cut into blocks; every two blocks of one make a bucket of their own."""
+    blocks = F.ceil(F.col("count") / BUCKET_ROWS).cast("int")
+    own, other = F.pmod(F.xxhash64("doc_id", F.lit(-1)), F.col("blocks")), F.col("other").cast("long")
+    return (level.join(large.select("path", blocks.alias("blocks")), "path")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("doc_id", F.xxhash64("path", F.least(own, other), F.greatest(own, other)).alias("path")))
+
+
+def chosen_paths(sketches: DataFrame, runs: int, near: float) -> tuple[DataFrame, DataFrame | None]:
+    """The buckets that texts end up in, and the links found on the way.
+
+    Buckets are rows of `doc_id` and `path`, without texts that are alone there. Links
+    `a`-`b` are between a text and a leader whose sketches agree in `near` places or more.
+    """
     roots = F.sequence(F.lit(1), F.lit(runs))
     level = sketches.select("doc_id", F.explode(F.transform(
         roots, lambda r: _child(r.cast("long"), F.col("sketch")))).alias("path"))
-    ended = None
+    ended = links = None
     for depth in range(1, DEEPEST + 1):
         level = checkpointed(level)
         sizes = level.groupBy("path").count().where("count > 1")
-        large = checkpointed(sizes.where(F.col("count") > BUCKET_ROWS)) if depth < DEEPEST else None
-        small = sizes if large is None else sizes.where(F.col("count") <= BUCKET_ROWS)
-        here = level.join(small.select("path"), "path", "left_semi")
+        large = checkpointed(sizes.where(F.col("count") > BUCKET_ROWS))
+        here = level.join(sizes.where(F.col("count") <= BUCKET_ROWS).select("path"), "path", "left_semi").select("doc_id", "path")
         ended = here if ended is None else ended.unionByName(here)
-        if large is None or large.isEmpty():
+        if large.isEmpty():
+            break
+        if depth == DEEPEST:
+            ended = ended.unionByName(_in_blocks(level, large))
             break
-        level = level.join(large.select("path"), "path", "left_semi").join(sketches.select("doc_id", "sketch"), "doc_id").select(
-            "doc_id", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path"))
-    return ended.select("doc_id", "path")
+        inside = level.join(large.select("path"), "path", "left_semi").join(sketches.select("doc_id", "sketch"), "doc_id")
+        if LEADERS:
+            inside = checkpointed(_led(inside))
+            found = inside.select(F.col("doc_id").alias("a"), F.explode("leaders").alias("leader")).where(
+                (F.col("leader.same") >= near) & (F.col("leader.doc_id") != F.col("a"))).select("a", F.col("leader.doc_id").alias("b"))
+            links = found if links is None else links.unionByName(found)
+            inside = inside.where(~F.exists("leaders", lambda leader: leader["same"] >= COVERED * PLACES))
+        level = inside.select("doc_id", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path"))
+    return ended, links
 
 
 def _bucket_links(similarity: float):
@@ -128,9 +174,7 @@ def _bucket_links(similarity: float):
     kept; by the triangle inequality, what is like it is still near enough to the
     kept one. So large groups of near copies cost one comparison a text.
     """
-    error = 4 * math.sqrt(similarity * (1 - similarity) / PLACES)
-    absorbed = 0.95 * PLACES
-    near = (similarity - 0.05 - error) * PLACES
+    absorbed, near = 0.95 * PLACES, least_agreement(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, kept, ids, root, used = None, np.empty((16, PLACES), np.int32), [], [], 0
@@ -274,9 +318,10 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8, n: int = 5, rec
     holders = equal.select(F.col("holder").alias("doc_id"), "copies")
     distinct = checkpointed(sketches.join(holders, "doc_id", "left_semi").select("doc_id", "sketch"))
 
-    buckets = chosen_paths(distinct, runs_needed(similarity, recall)).join(distinct, "doc_id")
-    near = buckets.repartition("path").sortWithinPartitions("path", "doc_id").mapInArrow(_bucket_links(similarity), "a long, b long")
-    groups = connected(near)
+    buckets, led = chosen_paths(distinct, runs_needed(similarity, recall), least_agreement(similarity))
+    near = buckets.join(distinct, "doc_id").repartition("path").sortWithinPartitions("path", "doc_id").mapInArrow(
+        _bucket_links(similarity), "a long, b long")
+    groups = connected(near if led is None else near.unionByName(led))
 
     # Groups are cut into blocks, and every two blocks of a group are compared in one place.
     blocks = groups.groupBy("class_id").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))

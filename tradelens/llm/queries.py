@@ -14,9 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import bpe, language, mixing, neighbours, passages, quality, secrets, similar, warc
+from tradelens.llm import bpe, codes, language, mixing, neighbours, passages, quality, secrets, similar, urls, warc
 from tradelens.llm.samples import checkpointed, crc_of
 
+# Sites and sections that are always or never wanted.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -112,3 +115,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the documents that share 80% or more of their five-word sequences, and count each one's links."""
     return similar.similar_texts(_table(spark, tables_dir, "documents"), similarity=0.8, n=5)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return urls.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give every vector a code of eight parts, with the error it makes and that of all vectors of its label."""
+    return codes.compress_vectors(_table(spark, tables_dir, "embeddings")).drop("label")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.session import checkpoint_dir
+from tradelens.session import checkpoint_dir, new_workspace
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -14,6 +14,16 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Like `checkpointed`, for loops: what is read back has no conditions known from earlier steps.
+
+    Spark carries those through checkpoints and combines them, which takes longer with every turn.
+    """
+    path = f"{new_workspace(frame.sparkSession, 'steps')}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def bounded_sample(documents: DataFrame, key: str, rows: int, salt: int = 0) -> DataFrame:
     """About `rows` rows, chosen by a hash of `key`: all of a small table, the same ones each time.
 

@@ -4,10 +4,10 @@ Every text gets a sketch of minima of hashed n-grams. In each run, texts are
 split recursively: at a node one or two places of the sketch are sampled, and
 texts with the same minimum there go on together. Like texts tend to stay
 together, others part soon. Small buckets are compared one by one. In a large
-one, every text is first held against a few leaders: what is very like a leader
-is linked to it and goes no further, since splitting wouldn't part them. So a
-large group of near copies ends where it is met first. Runs are repeated until
-the target recall. What was found together is then compared exactly, in blocks
+one, every text is first held against a few leaders and linked to those it may be
+like; what is very like a leader goes no further. A bucket whose texts are linked
+already has nothing left to find. So a large group of near copies ends soon after
+it is met. Runs are repeated until the target recall. What was found together is then compared exactly, in blocks
 of bounded size.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.batches import slices
 from tradelens.llm.hashing import Words, mixed, run_hashes
-from tradelens.llm.samples import checkpointed
+from tradelens.llm.samples import checkpointed, stored
 
 PLACES = 64
 BUCKET_ROWS, DEEPEST = 500, 6
@@ -116,16 +116,29 @@ def least_agreement(similarity: float) -> float:
 
 def _led(inside: DataFrame) -> DataFrame:
     """Add `leaders`: for each text of a bucket, how many places of its sketch agree with each leader's."""
-    marked = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("mark"), "doc_id", "sketch")) for k in range(LEADERS)]
+    marked = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)).alias("mark"), "doc_id", "linked", "sketch")) for k in range(LEADERS)]
     leaders = inside.groupBy("path").agg(F.array(*marked).alias("_leaders"))
 
     def agreement(leader: Column) -> Column:
         same = F.filter(F.zip_with("sketch", leader["sketch"], lambda x, y: x == y), lambda equal: equal)
-        return F.struct(leader["doc_id"].alias("doc_id"), F.size(same).alias("same"))
+        return F.struct(leader["doc_id"].alias("doc_id"), leader["linked"].alias("linked"), F.size(same).alias("same"))
 
     return inside.join(leaders, "path").withColumn("leaders", F.transform("_leaders", agreement)).drop("_leaders")
 
 
+def _leader_links(near: float) -> Column:
+    """Link a text to the first leader that it may be like, and that leader to the others.
+
+    These connect the same texts as links to all leaders do. Leaders that a text is linked
+    to already, if over others, are left out.
+    """
+    like = F.filter("leaders", lambda leader: (leader["same"] >= near) & (leader["linked"] != F.col("linked")))
+    first = F.get(like, 0)["doc_id"]
+    own = F.struct(F.col("doc_id").alias("a"), first.alias("b"))
+    return F.when(F.size(like) > 0, F.concat(F.array(own), F.transform(
+        F.slice(like, 2, LEADERS), lambda other: F.struct(first.alias("a"), other["doc_id"].alias("b")))))
+
+
 def _in_blocks(level: DataFrame, large: DataFrame) -> DataFrame:
     """Buckets that stay large are cut into blocks; every two blocks of one make a bucket of their own."""
     blocks = F.ceil(F.col("count") / BUCKET_ROWS).cast("int")
@@ -136,18 +149,18 @@ def _in_blocks(level: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def chosen_paths(sketches: DataFrame, runs: int, near: float) -> tuple[DataFrame, DataFrame | None]:
-    """The buckets that texts end up in, and the links found on the way.
+    """The buckets that texts end up in, and the groups linked on the way.
 
-    Buckets are rows of `doc_id` and `path`, without texts that are alone there. Links
-    `a`-`b` are between a text and a leader whose sketches agree in `near` places or more.
+    Buckets are rows of `doc_id` and `path`, without texts that are alone there. Groups are as
+    `connected` gives them, from links to leaders whose sketches agree in `near` places or more.
     """
     roots = F.sequence(F.lit(1), F.lit(runs))
     level = sketches.select("doc_id", F.explode(F.transform(
-        roots, lambda r: _child(r.cast("long"), F.col("sketch")))).alias("path"))
-    ended = links = None
+        roots, lambda r: _child(r.cast("long"), F.col("sketch")))).alias("path")).withColumn("linked", F.col("doc_id"))
+    ended = links = groups = None
     for depth in range(1, DEEPEST + 1):
-        level = checkpointed(level)
-        sizes = level.groupBy("path").count().where("count > 1")
+        level = stored(level)
+        sizes = level.groupBy("path").agg(F.count("*").alias("count"), F.min("linked").alias("low"), F.max("linked").alias("high")).where("low < high")
         large = checkpointed(sizes.where(F.col("count") > BUCKET_ROWS))
         here = level.join(sizes.where(F.col("count") <= BUCKET_ROWS).select("path"), "path", "left_semi").select("doc_id", "path")
         ended = here if ended is None else ended.unionByName(here)
@@ -158,17 +171,21 @@ def chosen_paths(sketches: DataFrame, runs: int, near: float) -> tuple[DataFrame
             break
         inside = level.join(large.select("path"), "path", "left_semi").join(sketches.select("doc_id", "sketch"), "doc_id")
         if LEADERS:
-            inside = checkpointed(_led(inside))
-            found = inside.select(F.col("doc_id").alias("a"), F.explode("leaders").alias("leader")).where(
-                (F.col("leader.same") >= near) & (F.col("leader.doc_id") != F.col("a"))).select("a", F.col("leader.doc_id").alias("b"))
-            links = found if links is None else links.unionByName(found)
+            inside = stored(_led(inside))
+            found = inside.select(F.explode(_leader_links(near)).alias("link")).select("link.a", "link.b").where("a != b").distinct()
+            links = checkpointed(found if links is None else links.unionByName(found))
             inside = inside.where(~F.exists("leaders", lambda leader: leader["same"] >= COVERED * PLACES))
         level = inside.select("doc_id", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path"))
-    return ended, links
+        if links is None:
+            level = level.withColumn("linked", F.col("doc_id"))
+        else:
+            groups = connected(links)
+            level = level.join(groups, "doc_id", "left").select("doc_id", "path", F.coalesce("class_id", "doc_id").alias("linked"))
+    return ended, groups
 
 
 def _bucket_links(similarity: float):
-    """Link the texts of each bucket that may be alike, with at most one link a text.
+    """Link the texts of each bucket that may be alike and aren't linked yet.
 
     A text is compared with those kept before it. One very like a kept text isn't
     kept; by the triangle inequality, what is like it is still near enough to the
@@ -177,34 +194,31 @@ def _bucket_links(similarity: float):
     absorbed, near = 0.95 * PLACES, least_agreement(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, kept, ids, root, used = None, np.empty((16, PLACES), np.int32), [], [], 0
+        path, kept, ids, root, used = None, np.empty((16, PLACES), np.int32), [], {}, 0
 
-        def find(k: int) -> int:
-            while root[k] != k:
-                root[k] = k = root[root[k]]
-            return k
+        def find(group: int) -> int:
+            while (above := root.get(group, group)) != group:
+                root[group] = group = root.get(above, above)
+            return group
 
         for batch in batches:
             links = []
-            rows = zip(batch.column("path").to_numpy(), batch.column("doc_id").to_numpy(),
+            rows = zip(batch.column("path").to_numpy(), batch.column("doc_id").to_pylist(), batch.column("linked").to_pylist(),
                        batch.column("sketch").flatten().to_numpy().reshape(-1, PLACES), strict=True)
-            for at, doc, sketch in rows:
+            for at, doc, group, sketch in rows:
                 if at != path:
-                    path, ids, root, used = at, [], [], 0
+                    path, ids, root, used = at, [], {}, 0
                 same = (kept[:used] == sketch).sum(axis=1)
                 close = np.flatnonzero(same >= near).tolist()
-                if close:
-                    links.append((doc, ids[close[0]]))
-                    for other in close[1:]:
-                        if (a := find(close[0])) != (b := find(other)):
-                            root[b] = a
-                            links.append((ids[close[0]], ids[other]))
+                for other, its_group in map(ids.__getitem__, close):
+                    if (a := find(group)) != (b := find(its_group)):
+                        root[b] = a
+                        links.append((doc, other))
                 if not close or same.max() < absorbed:
                     if used == len(kept):
                         kept = np.concatenate([kept, np.empty_like(kept)])
                     kept[used] = sketch
-                    ids.append(doc)
-                    root.append(find(close[0]) if close else used)
+                    ids.append((doc, group))
                     used += 1
             if links:
                 a, b = np.array(links).T
@@ -319,9 +333,12 @@ def similar_texts(documents: DataFrame, similarity: float = 0.8, n: int = 5, rec
     distinct = checkpointed(sketches.join(holders, "doc_id", "left_semi").select("doc_id", "sketch"))
 
     buckets, led = chosen_paths(distinct, runs_needed(similarity, recall), least_agreement(similarity))
-    near = buckets.join(distinct, "doc_id").repartition("path").sortWithinPartitions("path", "doc_id").mapInArrow(
+    # In order of a hash, so that a group's texts are linked to the same ones in most buckets.
+    linked = distinct.withColumn("linked", F.col("doc_id")) if led is None else distinct.join(led, "doc_id", "left").select(
+        "doc_id", "sketch", F.coalesce("class_id", "doc_id").alias("linked"))
+    near = buckets.join(linked, "doc_id").repartition("path").sortWithinPartitions("path", F.xxhash64("doc_id", F.lit(0))).mapInArrow(
         _bucket_links(similarity), "a long, b long")
-    groups = connected(near if led is None else near.unionByName(led))
+    groups = connected(near if led is None else near.unionByName(led.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))))
 
     # Groups are cut into blocks, and every two blocks of a group are compared in one place.
     blocks = groups.groupBy("class_id").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))

@@ -51,3 +51,20 @@ def test_popular_products_read_the_logs_once(spark):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("access_log_lines") - final.count("ReusedExchange") <= 1
+
+
+def test_orders_are_cut_down_to_visitors_before_they_are_aggregated(spark):
+    ds = Datasets(spark, tables_dir("sf0.001"))
+    for report in (products.most_popular_products, products.popular_products_ranked, products.top_products_per_country):
+        plan = report(ds.orders, ds.customers, ds.weblogs)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        scan = next(k for k, line in enumerate(plan) if "order_id" in line and "Relation" in line)
+        depth = plan[scan].index("Relation")
+        above = [line for k, line in enumerate(plan[:scan]) if len(line) - len(line.lstrip(" :+-")) < depth]
+        nodes = [line.lstrip(" :+-").split()[0] for line in above]
+        assert nodes[::-1].index("Join") < nodes[::-1].index("Aggregate")
+
+
+def test_parsing_reads_each_line_once(spark):
+    tables = tables_dir("sf0.001")
+    for query in (queries.parse_direct_feed, queries.parse_lead_feed, queries.parse_access_log, queries.enrich_access_log):
+        assert "_lines.parquet" not in _plan(query(spark, tables))

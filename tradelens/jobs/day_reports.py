@@ -1,11 +1,13 @@
 """The four reports for every day of a range, computed in one pass each.
 
-A backfill needs each day's reports over the state as of that day. Instead
-of re-scanning the whole history once per day, each report is built from
-per-(key, load date) changes: a running total per key (a window over at most
-one row per day), turned into intervals of days during which the value
-holds, and expanded over the days of the range. The work grows with the
-history once plus the size of the reports, not with history times days.
+Reports are built from the sums kept for each day, not from orders and logs: a
+running total per key (a window over at most one row per day), turned into
+intervals of days during which the value holds, and expanded over the days of
+the range. The work grows with the kept sums once plus the size of the reports,
+not with history times days.
+
+Products and customers come as versions with the days on which each is valid
+(`valid_from`, `valid_to`), so a range may span several of them.
 """
 
 from __future__ import annotations
@@ -15,18 +17,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.jobs.report_state import read_state
 from tradelens.jobs.store import SnapshotStore
 
 DAY = "load_date"
+VALID = ["valid_from", "valid_to"]
 
 
-def _held_days(df: DataFrame, keys: list[str], first: dt.date, last: dt.date) -> DataFrame:
-    """Expand rows valid from their load_date until the key's next row over the range days."""
+def _held_days(df: DataFrame, keys: list[str], first: Column, last: Column) -> DataFrame:
+    """Expand rows valid from their load_date until the key's next row over the days from `first` to `last`."""
     nxt = F.lead(DAY).over(Window.partitionBy(*keys).orderBy(DAY))
-    until = F.coalesce(F.date_sub(nxt, 1), F.lit(last))
-    start = F.greatest(F.col(DAY), F.lit(first))
-    stop = F.least(until, F.lit(last))
-    ranged = df.withColumn("_from", start).withColumn("_to", stop).where(F.col("_from") <= F.col("_to"))
+    until = F.coalesce(F.date_sub(nxt, 1), last)
+    ranged = df.withColumn("_from", F.greatest(F.col(DAY), first)).withColumn("_to", F.least(until, last)).where(
+        F.col("_from") <= F.col("_to"))
     return ranged.withColumn(DAY, F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
 
 
@@ -35,42 +38,34 @@ def _running(df: DataFrame, keys: list[str], values: dict[str, Column]) -> DataF
     return df.select(*keys, DAY, *[F.sum(v).over(w).alias(k) for k, v in values.items()])
 
 
-def most_used_devices_by_day(weblogs: DataFrame, first, last, k: int = 5) -> DataFrame:
-    per_day = weblogs.groupBy("device", DAY).agg(F.count(F.lit(1)).alias("n"))
-    totals = _held_days(_running(per_day, ["device"], {"total_devices": F.col("n")}),
-                        ["device"], first, last)
+def most_used_devices_by_day(devices: DataFrame, first: dt.date, last: dt.date, k: int = 5) -> DataFrame:
+    totals = _held_days(_running(devices, ["device"], {"total_devices": F.col("requests")}), ["device"], F.lit(first), F.lit(last))
     rank = F.row_number().over(Window.partitionBy(DAY).orderBy(F.desc("total_devices"), "device"))
     return (totals.withColumn("_rank", rank).where(F.col("_rank") <= k)
             .select(DAY, "device", F.col("total_devices").cast("bigint").alias("total_devices")))
 
 
-def total_leads_by_day(orders: DataFrame, first, last) -> DataFrame:
-    kept = orders.where(F.col("is_lead_sale") & (F.col("crm_lead_id") != -1))
-    per_day = kept.groupBy("customer_id", DAY).agg(F.count(F.lit(1)).alias("n"))
-    totals = _held_days(_running(per_day, ["customer_id"], {"total_leads": F.col("n")}),
-                        ["customer_id"], first, last)
+def total_leads_by_day(leads: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    totals = _held_days(_running(leads, ["customer_id"], {"total_leads": F.col("leads")}), ["customer_id"], F.lit(first), F.lit(last))
     return totals.select(DAY, "customer_id", F.col("total_leads").cast("bigint").alias("total_leads"))
 
 
-def monthly_sales_by_day(orders: DataFrame, products: DataFrame, first, last) -> DataFrame:
-    """Monthly sales and profit as of each day.
+def monthly_sales_by_day(groups: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly sales and profit as of each day on which a version of `products` is valid.
 
     A (company, product, month) group's contribution changes only on days it
     gains orders. Its changes are summed per month and day, accumulated per
     month, and held until the month's next change. Group sales are NULL
     while all its prices are NULL, so counts of non-NULL contributions are
-    carried to tell a NULL total from a zero one.
+    carried to tell a NULL total from a zero one. Each version values the
+    whole order history at its own prices.
     """
-    groups = (orders.where(F.col("company_id").isNotNull())
-              .groupBy("company_id", "prod_id", F.month("created_date").alias("sale_month"),
-                       F.year("created_date").alias("sale_year"), DAY)
-              .agg(F.sum("prod_quote_price").alias("s"), F.count(F.lit(1)).alias("u")))
-    prices = products.groupBy("prod_id", "prod_unit_price").agg(F.count(F.lit(1)).alias("mult"))
-    keys = ["company_id", "prod_id", "sale_month", "sale_year", "prod_unit_price"]
+    prices = products.groupBy("prod_id", "prod_unit_price", *VALID).agg(F.count(F.lit(1)).alias("mult"))
+    keys = ["company_id", "prod_id", "sale_month", "sale_year", "prod_unit_price", *VALID]
     joined = groups.join(prices, "prod_id")
     w = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
     running = joined.select(*keys, DAY, "mult",
-                            F.sum("s").over(w).alias("sales"), F.sum("u").over(w).alias("units"))
+                            F.sum("sales").over(w).alias("sales"), F.sum("units").over(w).alias("units"))
     running = running.withColumn(
         "profit", F.col("sales") - F.col("prod_unit_price") * F.col("units").cast("decimal(20,0)"))
     prev = Window.partitionBy(*keys).orderBy(DAY)
@@ -83,69 +78,99 @@ def monthly_sales_by_day(orders: DataFrame, products: DataFrame, first, last) ->
         before = F.coalesce(F.lag(F.col(c).isNotNull().cast("int")).over(prev), F.lit(0))
         return now - before
 
+    month = ["sale_month", "sale_year", *VALID]
     deltas = running.select(
-        "sale_month", "sale_year", DAY,
+        *month, DAY,
         (change("sales") * F.col("mult")).alias("d_sales"),
         (change("profit") * F.col("mult")).alias("d_profit"),
         (count_change("sales") * F.col("mult")).alias("d_n_sales"),
         (count_change("profit") * F.col("mult")).alias("d_n_profit"),
         (F.when(F.lag(DAY).over(prev).isNull(), 1).otherwise(0) * F.col("mult")).alias("d_groups"))
-    per_day = deltas.groupBy("sale_month", "sale_year", DAY).agg(
+    per_day = deltas.groupBy(*month, DAY).agg(
         *[F.sum(c).alias(c) for c in ["d_sales", "d_profit", "d_n_sales", "d_n_profit", "d_groups"]])
-    month = ["sale_month", "sale_year"]
     totals = _held_days(_running(per_day, month, {
         "sales": F.col("d_sales"), "profit": F.col("d_profit"), "n_sales": F.col("d_n_sales"),
-        "n_profit": F.col("d_n_profit"), "n_groups": F.col("d_groups")}), month, first, last)
+        "n_profit": F.col("d_n_profit"), "n_groups": F.col("d_groups")}), month, F.col("valid_from"), F.col("valid_to"))
     return totals.where(F.col("n_groups") > 0).select(
         DAY, "sale_month", "sale_year",
         F.when(F.col("n_sales") > 0, F.round("sales", 2)).cast("decimal(18,2)").alias("monthly_sales"),
         F.when(F.col("n_profit") > 0, F.round("profit", 2)).cast("decimal(18,2)").alias("monthly_profit"))
 
 
-def most_popular_products_by_day(orders: DataFrame, customers: DataFrame, weblogs: DataFrame,
-                                 first, last) -> DataFrame:
-    """Per day, the products ordered by visitors of that day's top country.
+def _first_visits(visitors: DataFrame) -> DataFrame:
+    return visitors.groupBy("country", "user_name").agg(F.min(DAY).alias("visited"))
 
-    A (country, product) pair holds from the first day on which some login
-    had both visited the country and ordered the product; the top country of
-    a day comes from running distinct-visitor counts per country.
-    """
-    visits = (weblogs.where(F.col("country").isNotNull())
-              .groupBy("country", "user_name").agg(F.min(DAY).alias("fv")))
-    first_buy = (orders.where(F.col("customer_id").isNotNull())
-                 .groupBy("customer_id", "prod_id").agg(F.min(DAY).alias("fb")))
-    buys = (first_buy.join(customers.where(F.col("user_name").isNotNull())
-                           .select("customer_id", "user_name"), "customer_id")
-            .groupBy("user_name", "prod_id").agg(F.min("fb").alias("fb")))
-    pair_start = (visits.join(buys, "user_name")
-                  .groupBy("country", "prod_id").agg(F.min(F.greatest("fv", "fb")).alias("since")))
-    new_users = visits.groupBy("country", F.col("fv").alias(DAY)).agg(F.count(F.lit(1)).alias("n"))
-    users = _held_days(_running(new_users, ["country"], {"users": F.col("n")}),
-                       ["country"], first, last)
-    top = users.groupBy(DAY).agg(F.min_by("country", F.struct(
-        (-F.col("users")).alias("u"), F.col("country"))).alias("country"))
-    return (pair_start.join(top, "country").where(F.col("since") <= F.col(DAY))
+
+def top_country_by_day(visitors: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per day, the country with the most distinct users so far, and their number."""
+    new_users = _first_visits(visitors).groupBy("country", F.col("visited").alias(DAY)).agg(F.count(F.lit(1)).alias("n"))
+    users = _held_days(_running(new_users, ["country"], {"users": F.col("n")}), ["country"], F.lit(first), F.lit(last))
+    return users.groupBy(DAY).agg(F.min_by(
+        F.struct("country", "users"), F.struct((-F.col("users")).alias("u"), F.col("country"))).alias("top")).select(
+        DAY, "top.country", F.col("top.users").cast("bigint").alias("users"))
+
+
+def _first_orders_from(buyers: DataFrame, customers: DataFrame, visitors: DataFrame) -> DataFrame:
+    """For each country, product and version of `customers`, the first day on which a login had visited and ordered."""
+    first_buy = buyers.groupBy("customer_id", "prod_id").agg(F.min(DAY).alias("bought"))
+    buys = (first_buy.join(customers.where(F.col("user_name").isNotNull()).select("customer_id", "user_name", *VALID), "customer_id")
+            .groupBy("user_name", "prod_id", *VALID).agg(F.min("bought").alias("bought")))
+    return (_first_visits(visitors).join(buys, "user_name").groupBy("country", "prod_id", *VALID)
+            .agg(F.min(F.greatest("visited", "bought")).alias("since")))
+
+
+def _held_on(day: Column) -> Column:
+    return (F.col("since") <= day) & day.between(F.col("valid_from"), F.col("valid_to"))
+
+
+def most_popular_products_by_day(buyers: DataFrame, customers: DataFrame, visitors: DataFrame,
+                                 first: dt.date, last: dt.date) -> DataFrame:
+    """Per day, the products ordered by visitors of that day's top country."""
+    top = top_country_by_day(visitors, first, last)
+    return (_first_orders_from(buyers, customers, visitors).join(top, "country").where(_held_on(F.col(DAY)))
             .select(DAY, "prod_id", "country"))
 
 
 def reports_by_day(store: SnapshotStore, first: dt.date, last: dt.date) -> dict[str, DataFrame]:
-    """The four reports for every day of [first, last], each with a load_date column.
-
-    Dimensions must have one version for the whole range (the caller checks).
-    """
-    orders = store.day_rows("orders", last)
-    weblogs = store.day_rows("weblogs", last)
-    products = store.version("products", last)
-    customers = store.version("customers", last)
+    """The four reports for every day of [first, last], each with a load_date column."""
+    sales, leads, devices, visitors, buyers = (
+        read_state(store, part, last) for part in ("sales", "leads", "devices", "visitors", "buyers"))
     return {
-        "monthly_sales": monthly_sales_by_day(orders, products, first, last),
-        "total_leads": total_leads_by_day(orders, first, last),
-        "most_used_devices": most_used_devices_by_day(weblogs, first, last),
-        "most_popular_products": most_popular_products_by_day(orders, customers, weblogs,
-                                                              first, last),
+        "monthly_sales": monthly_sales_by_day(sales, store.valid_versions("products", first, last)),
+        "total_leads": total_leads_by_day(leads, first, last),
+        "most_used_devices": most_used_devices_by_day(devices, first, last),
+        "most_popular_products": most_popular_products_by_day(
+            buyers, store.valid_versions("customers", first, last), visitors, first, last),
     }
 
 
+def key_figures(store: SnapshotStore, first: dt.date, last: dt.date) -> DataFrame:
+    """The main figures of the four reports for every day of [first, last], from the kept sums alone.
+
+    Adding a day to a dashboard is `key_figures(store, day, day)` after loading it.
+    """
+    sales, leads, devices, visitors, buyers = (
+        read_state(store, part, last) for part in ("sales", "leads", "devices", "visitors", "buyers"))
+    days = store.spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(DAY))
+    money = monthly_sales_by_day(sales, store.valid_versions("products", first, last)).groupBy(DAY).agg(
+        F.sum("monthly_sales").cast("decimal(28,2)").alias("total_sales"),
+        F.sum("monthly_profit").cast("decimal(28,2)").alias("total_profit"))
+    given = leads.groupBy(DAY).agg(F.sum("leads").alias("n")).withColumn("_all", F.lit(1))
+    converted = _held_days(_running(given, ["_all"], {"converted_leads": F.col("n")}), ["_all"], F.lit(first), F.lit(last)).drop("_all")
+    top = top_country_by_day(visitors, first, last)
+    started = _first_orders_from(buyers, store.valid_versions("customers", first, last), visitors).groupBy(
+        "country", "since", *VALID).agg(F.count(F.lit(1)).alias("n"))
+    popular = started.join(top, "country").where(_held_on(F.col(DAY))).groupBy(DAY).agg(F.sum("n").alias("popular_products"))
+    device = most_used_devices_by_day(devices, first, last, k=1)
+    found = days
+    for figures in (money, converted, top.withColumnRenamed("country", "top_country"), device, popular):
+        found = found.join(figures, DAY, "left")
+    return found.select(
+        F.col(DAY).alias("report_date"), "total_sales", "total_profit", F.coalesce("converted_leads", F.lit(0)).cast("bigint").alias("converted_leads"),
+        "top_country", F.col("users").alias("top_country_users"), F.col("device").alias("top_device"),
+        F.coalesce("popular_products", F.lit(0)).cast("bigint").alias("popular_products"))
+
+
 def report_order(report: str) -> list[Column]:
     """Row order of a report; empty where it has none."""
     if report == "monthly_sales":

@@ -2,8 +2,9 @@
 
 The daily tables (orders, leads, weblogs) gain one partition per day: the
 day's new orders from both feeds, the day's good lead rows and the day's
-enriched log lines. Dimensions are versions. Every day also gets the four
-reports over the state as of that day. A backfill parses all its days in one
+enriched log lines. Dimensions are versions. Each day's sums are kept, and
+from those of all days so far every day gets its four reports, so older orders
+and logs are not read again. A backfill parses all its days in one
 distributed pass and replaces their partitions; reloading a day therefore
 changes nothing, and a restart reloads only the days the audit does not mark
 finished.
@@ -12,7 +13,6 @@ finished.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tradelens.datasets import Datasets, RawFiles
 from tradelens.functions.logs import is_combined_line
 from tradelens.jobs.audit import LoadAudit
+from tradelens.jobs.day_reports import report_order, reports_by_day
+from tradelens.jobs.report_state import keep_state
 from tradelens.jobs.store import DAY_TABLES, SnapshotStore
 from tradelens.operators.orders import PLATFORM_LOAD_DATE, combine_order_feeds, converted_lead_orders
 from tradelens.operators.weblogs import enrich_access_log
@@ -33,11 +35,9 @@ from tradelens.sources.files import folder_names
 
 DAY_TABLE_NAMES = ["orders", "leads", "weblogs"]
 REPORTS = ["monthly_sales", "total_leads", "most_used_devices", "most_popular_products"]
-# How many days' reports are computed at the same time during a backfill.
-REPORT_THREADS = 4
 
 
-def _days(start: dt.date, end: dt.date) -> list[dt.date]:
+def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
@@ -62,6 +62,7 @@ def initial_load(inputs: Datasets, store: SnapshotStore,
     for table in ("leads", "weblogs"):
         written[table] = store.write_partition(
             spark.createDataFrame([], DAY_TABLES[table]), table, load_date)
+    keep_state(store, [load_date])
     counts = [store.read(t).where(F.col("load_date") == F.lit(load_date)).agg(
         F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for t in written]
@@ -90,8 +91,8 @@ def _day_inputs(inputs: Datasets, days: list[dt.date]):
 
 def load_raw_files(files: RawFiles, store: SnapshotStore) -> DataFrame:
     """Load every dated folder of raw files; returns each line and whether it was accepted."""
-    names = folder_names(files.spark, files.root)
-    load_days(files, store, LoadAudit(files.spark, store.root), [dt.date.fromisoformat(n) for n in names])
+    if names := folder_names(files.spark, files.root):
+        load_days(files, store, LoadAudit(files.spark, store.root), [dt.date.fromisoformat(n) for n in names])
     sources = [
         ("direct", files.direct_feed_lines, "feed_date", is_feed_line(F.col("line"), DIRECT_FEED_FIELDS)),
         ("lead", files.lead_feed_lines, "feed_date", is_feed_line(F.col("line"), LEAD_FEED_FIELDS)),
@@ -103,7 +104,10 @@ def load_raw_files(files: RawFiles, store: SnapshotStore) -> DataFrame:
 
 
 def reports_as_of(store: SnapshotStore, day: dt.date) -> dict[str, DataFrame]:
-    """The four reports over the state as of `day`."""
+    """The four reports over the state as of `day`, from the stored tables themselves.
+
+    They equal the stored reports, which are made from each day's sums.
+    """
     orders = store.day_rows("orders", day)
     weblogs = store.day_rows("weblogs", day)
     products_v = store.version("products", day)
@@ -116,18 +120,6 @@ def reports_as_of(store: SnapshotStore, day: dt.date) -> dict[str, DataFrame]:
     }
 
 
-def _write_reports(store: SnapshotStore, audit: LoadAudit, day: dt.date) -> dict[str, int]:
-    attempts = audit.start([(day, r) for r in REPORTS])
-    try:
-        written = {(day, name): store.write_report(df, name, day)
-                   for name, df in reports_as_of(store, day).items()}
-    except Exception as error:
-        audit.fail(attempts, error)
-        raise
-    audit.finish(attempts, written)
-    return {name: written[(day, name)] for name in REPORTS}
-
-
 def load_days(inputs: Datasets, store: SnapshotStore, audit: LoadAudit,
                days: list[dt.date]) -> dict[tuple[dt.date, str], int]:
     """Replace the day partitions and quarantine of `days`; returns rows per day and table."""
@@ -138,6 +130,7 @@ def load_days(inputs: Datasets, store: SnapshotStore, audit: LoadAudit,
         store.write_days(leads, "leads", days, "feed_date")
         store.write_days(weblogs, "weblogs", days, "log_date")
         store.write_quarantine(bad, days, FEED_SOURCES)
+        keep_state(store, days)
         rows = {}
         for table in DAY_TABLE_NAMES:
             counts = (store.read(table).where(F.col("load_date").isin(days))
@@ -163,12 +156,12 @@ def daily_refresh(inputs: Datasets, store: SnapshotStore, day: dt.date) -> DataF
     audit = LoadAudit(inputs.spark, store.root)
     rows = load_days(inputs, store, audit, [day])
     quarantined = store.quarantined_rows(FEED_SOURCES, day)
-    reports = _write_reports(store, audit, day)
+    reports = write_reports_for_days(store, audit, [day])
     summary = [("orders_added", rows.get((day, "orders"), 0)),
                ("leads_added", rows.get((day, "leads"), 0)),
                ("weblogs_added", rows.get((day, "weblogs"), 0)),
                ("quarantined", quarantined)]
-    summary += [(name, reports[name]) for name in REPORTS]
+    summary += [(name, reports[(day, name)]) for name in REPORTS]
     return _summary(inputs.spark, summary, ("output_name", "row_count"))
 
 
@@ -177,20 +170,17 @@ def backfill(inputs: Datasets, store: SnapshotStore, start: dt.date, end: dt.dat
     """Load or reload every day of [start, end] (or only `days`), then their reports.
 
     The day tables of all days are parsed and written in one distributed
-    pass; each day's reports then read the state as of that day. Reports that
-    later days already have are made again, since their state has changed.
+    pass, and so are the reports of all days, each with the products and
+    customers valid that day. Reports that later days already have are made
+    again, since their state has changed.
     Returns the row count each day's partition holds afterwards.
     """
-    days = sorted(days) if days is not None else _days(start, end)
+    days = sorted(days) if days is not None else days_between(start, end)
     audit = LoadAudit(inputs.spark, store.root)
     if days:
         load_days(inputs, store, audit, days)
         days = sorted({*days, *_reported_after(audit, min(days))})
-        if _one_dimension_version(store, days):
-            write_reports_for_days(store, audit, days)
-        else:
-            with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
-                list(pool.map(lambda d: _write_reports(store, audit, d), days))
+        write_reports_for_days(store, audit, days)
     return partition_rows(store, start, end)
 
 
@@ -201,21 +191,8 @@ def _reported_after(audit: LoadAudit, day: dt.date) -> list[dt.date]:
     return [r[0] for r in reported.select("load_date").distinct().collect()]
 
 
-def _one_dimension_version(store: SnapshotStore, days: list[dt.date]) -> bool:
-    """Do products and customers keep one version over all `days`?"""
-    for table in ("products", "customers"):
-        versions = store.versions(table)
-        used = {max((v for v in versions if v <= d), default=None) for d in days}
-        if None in used:
-            raise FileNotFoundError(f"no version of {table} on or before {min(days)}")
-        if len(used) > 1:
-            return False
-    return True
-
-
-def write_reports_for_days(store: SnapshotStore, audit: LoadAudit, days: list[dt.date]) -> None:
-    """Write the four reports of every day in `days`, each report in one distributed pass."""
-    from tradelens.jobs.day_reports import report_order, reports_by_day
+def write_reports_for_days(store: SnapshotStore, audit: LoadAudit, days: list[dt.date]) -> dict[tuple[dt.date, str], int]:
+    """Write the four reports of every day in `days`, each report in one distributed pass; returns their rows."""
     attempts = audit.start([(d, r) for d in days for r in REPORTS])
     try:
         written = {}
@@ -226,6 +203,7 @@ def write_reports_for_days(store: SnapshotStore, audit: LoadAudit, days: list[dt
         audit.fail(attempts, error)
         raise
     audit.finish(attempts, written)
+    return written
 
 
 def partition_rows(store: SnapshotStore, start: dt.date, end: dt.date) -> DataFrame:
@@ -253,7 +231,7 @@ def unfinished_days(store: SnapshotStore, start: dt.date, end: dt.date) -> list[
             .groupBy("load_date").agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") == len(expected)))
     finished = {r["load_date"] for r in done.collect()}
-    return [d for d in _days(start, end) if d not in finished]
+    return [d for d in days_between(start, end) if d not in finished]
 
 
 def resume(inputs: Datasets, store: SnapshotStore, start: dt.date, end: dt.date) -> DataFrame:

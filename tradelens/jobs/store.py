@@ -6,6 +6,8 @@ Layout under one root folder:
                                       full versions (companies, customers, products)
     quarantine/<source>/file_date=<D>/
     reports/<report>/load_date=<D>/   CSV with a header
+    state/                            sums of each day for its reports (see report_state)
+    parsed/<source>/rejected=<flag>/  all lines of a table, good and rejected ones apart
     audit/                            append-only load events
 
 A day partition holds the rows loaded that day, so the state as of D is every
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens import schemas
+from tradelens.sources.feeds import Parsed
 from tradelens.sources.files import partition_values, read_report_csv, write_report_csv
 
 DAY_TABLES = {
@@ -167,6 +170,15 @@ class SnapshotStore:
             df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
+    def keep_parsed(self, parsed: Parsed, source: str) -> Parsed:
+        """Parse lines once: write good rows and rejected lines to a folder each, and return what was stored."""
+        path, lines = f"{self.root}/parsed/{source}", parsed.lines
+        lines.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+        schema = T.StructType([*lines.schema.fields, T.StructField("rejected", T.BooleanType())])
+        stored = self.spark.read.schema(schema).parquet(path)
+        return Parsed(stored.where("not rejected").select(parsed.good.columns),
+                      stored.where("rejected").select(parsed.bad.columns), stored.drop("rejected"))
+
     def keep_quarantine(self, bad: DataFrame) -> DataFrame:
         """Write rejected lines per source and date and return what was stored."""
         self.write_quarantine(bad)
@@ -205,3 +217,19 @@ class SnapshotStore:
             raise FileNotFoundError(f"no version of {table} on or before {as_of}")
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(
             self.partition_dir(table, usable[-1]))
+
+    def valid_versions(self, table: str, first: dt.date, last: dt.date) -> DataFrame:
+        """The versions of a table that are valid on some day of [first, last].
+
+        `valid_from` and `valid_to` are the days of the range on which a row's version is the latest.
+        """
+        dates = self.versions(table)
+        used = sorted({max((d for d in dates if d <= first), default=first), *(d for d in dates if first < d <= last)})
+        if used[0] not in dates:
+            raise FileNotFoundError(f"no version of {table} on or before {first}")
+        ends = [d - dt.timedelta(days=1) for d in used[1:]] + [last]
+        rows = self.spark.read.schema(T.StructType([*TABLE_SCHEMAS[table].fields, T.StructField(PARTITION, T.DateType())])).option(
+            "basePath", self.table_dir(table)).parquet(*[self.partition_dir(table, d) for d in used])
+        until = F.create_map(*[F.lit(x) for pair in zip(used, ends, strict=True) for x in pair])
+        return rows.withColumn("valid_from", F.greatest(F.col(PARTITION), F.lit(first))).withColumn(
+            "valid_to", until[F.col(PARTITION)]).drop(PARTITION)

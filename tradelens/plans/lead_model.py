@@ -49,7 +49,7 @@ def lead_conversion_model(leads: DataFrame, test_from: dt.date = TEST_FROM) -> D
 
     Labelled leads are the current lead rows with a known sale flag; those
     whose current row arrived before `test_from` train the model, the rest
-    are scored.
+    are scored. Without any to train on, every chance is one half.
     """
     labelled = lead_features(
         lead_latest_state(leads).where(F.col("is_lead_sale").isNotNull())
@@ -57,6 +57,8 @@ def lead_conversion_model(leads: DataFrame, test_from: dt.date = TEST_FROM) -> D
     train = labelled.where(F.col("feed_date") < F.lit(test_from))
     test = labelled.where(F.col("feed_date") >= F.lit(test_from)).drop("label", "is_lead_sale",
                                                                          "order_id")
+    if train.isEmpty():
+        return test.select("crm_lead_id", F.lit(0.5).alias("probability"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),

@@ -1,8 +1,8 @@
 """Which products the visitors of a country buy.
 
 Logs reach customers only through the login name. Visitors are de-duplicated
-per country before any join, and order rows are pre-counted per (customer,
-product), so neither a busy login nor a busy customer multiplies join rows.
+per country and joined to customers first, so that only orders of customers who
+count are aggregated, and a busy login doesn't multiply them.
 """
 
 from __future__ import annotations
@@ -47,27 +47,30 @@ def products_by_visitor_country(orders: DataFrame, customers: DataFrame,
     return buyers.join(visitors(weblogs), "user_name").select("prod_id", "country").distinct()
 
 
+def visiting_customers(customers: DataFrame, seen: DataFrame) -> DataFrame:
+    """The customers whose logins are among `seen` (country, user_name): `customer_id` and `country`."""
+    return customers.where(F.col("user_name").isNotNull()).select("customer_id", "user_name").join(seen, "user_name").select(
+        "customer_id", "country")
+
+
 def most_popular_products(orders: DataFrame, customers: DataFrame,
                           weblogs: DataFrame) -> DataFrame:
     """The unranked set of products ordered by visitors of the top country."""
-    buyers = product_buyers(orders, customers).where(F.col("user_name").isNotNull())
-    return buyers.join(top_country_visitors(weblogs), "user_name").select(
-        "prod_id", "country").distinct()
+    buyers = visiting_customers(customers, top_country_visitors(weblogs))
+    return orders.select("customer_id", "prod_id").join(buyers, "customer_id").select("prod_id", "country").distinct()
 
 
-def _orders_by_login(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order rows per (login, product), pre-counted per (customer, product)."""
-    counted = (orders.where(F.col("prod_id").isNotNull() & F.col("customer_id").isNotNull())
-               .groupBy("customer_id", "prod_id").agg(F.count(F.lit(1)).alias("_n")))
-    return counted.join(customers.where(F.col("user_name").isNotNull())
-                        .select("customer_id", "user_name"), "customer_id")
+def _visitor_orders(orders: DataFrame, customers: DataFrame, seen: DataFrame) -> DataFrame:
+    """How many orders of each product came from the visitors of each country in `seen`."""
+    bought = orders.where(F.col("prod_id").isNotNull()).select("customer_id", "prod_id")
+    return bought.join(visiting_customers(customers, seen), "customer_id").groupBy("country", "prod_id").agg(
+        F.count(F.lit(1)).alias("total_orders"))
 
 
 def popular_products_ranked(orders: DataFrame, customers: DataFrame, weblogs: DataFrame,
                             k: int = 10) -> DataFrame:
     """The k products with the most orders from the top country's visitors."""
-    counted = _orders_by_login(orders, customers).join(top_country_visitors(weblogs), "user_name")
-    totals = counted.groupBy("prod_id", "country").agg(F.sum("_n").alias("total_orders"))
+    totals = _visitor_orders(orders, customers, top_country_visitors(weblogs))
     return totals.orderBy(F.desc("total_orders"), F.asc("prod_id")).limit(k).select(
         "prod_id", "country", "total_orders")
 
@@ -79,8 +82,7 @@ def top_products_per_country(orders: DataFrame, customers: DataFrame, weblogs: D
     The rank filter lets Spark cut each partition to its local top k before
     the window's shuffle.
     """
-    counted = _orders_by_login(orders, customers).join(visitors(weblogs), "user_name")
-    totals = counted.groupBy("country", "prod_id").agg(F.sum("_n").alias("total_orders"))
+    totals = _visitor_orders(orders, customers, visitors(weblogs))
     rank = F.row_number().over(
         Window.partitionBy("country").orderBy(F.desc("total_orders"), F.asc("prod_id")))
     return (totals.withColumn("product_rank", rank).where(F.col("product_rank") <= k)

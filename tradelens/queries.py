@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.datasets import Datasets
 from tradelens.operators import changes, orders, quality, weblogs
@@ -27,31 +28,23 @@ CHOSEN_CUSTOMER = 42
 # Parsing -------------------------------------------------------------------
 
 def parse_direct_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Direct-order file lines, checked and typed as order rows; bad lines are quarantined."""
-    feed = Datasets(spark, tables_dir).direct_feed
-    _store(spark, "direct_feed").write_quarantine(feed.bad)
-    return feed.good
+    """Direct-order file lines, checked and typed as order rows; bad lines are stored apart."""
+    return _store(spark, "direct_feed").keep_parsed(Datasets(spark, tables_dir).direct_feed, "direct_feed").good
 
 
 def parse_lead_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored leads table: every good CRM lead line; bad lines are quarantined."""
-    feed, store = Datasets(spark, tables_dir).lead_feed, _store(spark, "lead_feed")
-    store.write_quarantine(feed.bad)
-    return store.keep_table(feed.good, "leads", "feed_date")
+    """The stored leads table: every good CRM lead line; bad lines are stored apart."""
+    return _store(spark, "lead_feed").keep_parsed(Datasets(spark, tables_dir).lead_feed, "leads").good
 
 
 def parse_company_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Company insert and update file lines, checked and typed; bad lines are quarantined."""
-    changes = Datasets(spark, tables_dir).changes
-    _store(spark, "change_files").write_quarantine(changes.bad)
-    return changes.good
+    """Company insert and update file lines, checked and typed; bad lines are stored apart."""
+    return _store(spark, "change_files").keep_parsed(Datasets(spark, tables_dir).changes, "company_changes").good
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Access-log lines split into their nine fields; bad lines are quarantined."""
-    log = Datasets(spark, tables_dir).access_log
-    _store(spark, "access_log").write_quarantine(log.bad)
-    return log.good
+    """Access-log lines split into their nine fields; bad lines are stored apart."""
+    return _store(spark, "access_log").keep_parsed(Datasets(spark, tables_dir).access_log, "access_log").good
 
 
 def parse_log_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,10 +184,10 @@ def classify_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored weblogs: login, country, device and UTC time per good log line."""
+    """The stored weblogs: login, country, device and UTC time per good log line; bad lines are stored apart."""
     ds, store = Datasets(spark, tables_dir), _store(spark, "weblogs")
-    store.write_quarantine(ds.access_log.bad)
-    return store.keep_table(ds.weblogs, "weblogs", "log_date")
+    parsed = store.keep_parsed(ds.access_log, "access_log")
+    return store.keep_table(weblogs.enrich_access_log(parsed.good, ds.ip_ranges), "weblogs", "log_date")
 
 
 def weblogs_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -424,6 +417,18 @@ def backfill_days(spark: SparkSession, tables_dir: str, start: dt.date = FIRST_D
     return loads.backfill(ds, store, start, end)
 
 
+def daily_key_figures(spark: SparkSession, tables_dir: str, start: dt.date = FIRST_DAY,
+                      end: dt.date = LAST_DAY) -> DataFrame:
+    """Each day's main figures of the four reports, from the sums kept as the days are loaded."""
+    from tradelens.jobs import loads
+    from tradelens.jobs.audit import LoadAudit
+    from tradelens.jobs.day_reports import key_figures
+    ds, store = Datasets(spark, tables_dir), _store(spark, "key_figures")
+    loads.initial_load(ds, store)
+    loads.load_days(ds, store, LoadAudit(spark, store.root), loads.days_between(start, end))
+    return key_figures(store, start, end)
+
+
 def load_audit(spark: SparkSession, tables_dir: str, start: dt.date = FIRST_DAY,
                end: dt.date = LAST_DAY) -> DataFrame:
     """The latest load attempt of each day and table after a backfill."""
@@ -483,7 +488,7 @@ def stream_enrich_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     ds, folders = Datasets(spark, tables_dir), _stream_folders(spark, "stream_weblogs")
     jobs._await(jobs.enrich_access_log_stream(
         spark, _landing(tables_dir, "access_log_lines"), ds.ip_ranges, folders))
-    return spark.read.parquet(folders.output("weblogs")).select(WEBLOGS.fieldNames())
+    return spark.read.schema(WEBLOGS).parquet(folders.output("weblogs"))
 
 
 def stream_order_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -493,8 +498,7 @@ def stream_order_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folders = _stream_folders(spark, "stream_orders")
     jobs._await(jobs.order_feed_stream(spark, _landing(tables_dir, "direct_feed_lines"),
                                        _landing(tables_dir, "lead_feed_lines"), folders))
-    return spark.read.parquet(folders.output("orders")).select(
-        "source", *FEED_ORDERS.fieldNames())
+    return spark.read.schema(T.StructType([T.StructField("source", T.StringType()), *FEED_ORDERS.fields])).parquet(folders.output("orders"))
 
 
 def stream_device_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

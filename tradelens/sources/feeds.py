@@ -21,10 +21,15 @@ REASON = "_reason"
 
 @dataclass
 class Parsed:
-    """Good rows and quarantined lines of one parse."""
+    """Good rows and quarantined lines of one parse.
+
+    `lines` has every line once, with the columns of both: `reason` and `line` are
+    NULL for good ones. Storing it keeps both kinds from a single pass.
+    """
 
     good: DataFrame
     bad: DataFrame
+    lines: DataFrame
 
 
 def _split(line: Column) -> Column:
@@ -57,11 +62,14 @@ def _checked(lines: DataFrame, keys: list[str], fields: list[tuple[str, str]]) -
     return lines.select(*keys, "line", *values, reason.alias(REASON))
 
 
-def _quarantine(checked: DataFrame, source, date_col: str) -> DataFrame:
-    src = source if not isinstance(source, str) else F.lit(source)
-    return checked.where(F.col(REASON).isNotNull()).select(
-        src.alias("source"), F.col(date_col).alias("file_date"), "line_no", "line",
-        F.col(REASON).alias("reason"))
+def _parsed(checked: DataFrame, good: list[Column | str], source: Column | str, date_col: str) -> Parsed:
+    """Split checked lines into good rows with the columns `good` and rejected lines."""
+    rejected = [(F.lit(source) if isinstance(source, str) else source).alias("source"), F.col(date_col).alias("file_date")]
+    reason = F.col(REASON).alias("reason")
+    return Parsed(
+        checked.where(F.col(REASON).isNull()).select(*good),
+        checked.where(F.col(REASON).isNotNull()).select(*rejected, "line_no", "line", reason),
+        checked.select(*good, *rejected, F.when(F.col(REASON).isNotNull(), F.col("line")).alias("line"), reason))
 
 
 def is_feed_line(line: Column, fields: list[tuple[str, str]]) -> Column:
@@ -75,19 +83,16 @@ def parse_direct_feed(lines: DataFrame) -> Parsed:
     quote_value and supplier_id are checked but not kept. NULL order ids stay.
     """
     checked = _checked(lines, ["feed_date", "line_no"], DIRECT_FEED_FIELDS)
-    good = checked.where(F.col(REASON).isNull()).select(
-        "feed_date", "line_no", "order_id", "prod_id", "customer_id", "prod_quote_price",
-        F.lit(False).alias("is_lead_sale"), F.lit(-1).cast("bigint").alias("crm_lead_id"),
-        "company_id", "created_date")
-    return Parsed(good, _quarantine(checked, "direct_feed_lines", "feed_date"))
+    columns = ["feed_date", "line_no", "order_id", "prod_id", "customer_id", "prod_quote_price",
+               F.lit(False).alias("is_lead_sale"), F.lit(-1).cast("bigint").alias("crm_lead_id"),
+               "company_id", "created_date"]
+    return _parsed(checked, columns, "direct_feed_lines", "feed_date")
 
 
 def parse_lead_feed(lines: DataFrame) -> Parsed:
     """CRM lead lines to typed lead rows; every good line is kept."""
     checked = _checked(lines, ["feed_date", "line_no"], LEAD_FEED_FIELDS)
-    good = checked.where(F.col(REASON).isNull()).select(
-        "feed_date", "line_no", *[name for name, _ in LEAD_FEED_FIELDS])
-    return Parsed(good, _quarantine(checked, "lead_feed_lines", "feed_date"))
+    return _parsed(checked, ["feed_date", "line_no", *[name for name, _ in LEAD_FEED_FIELDS]], "lead_feed_lines", "feed_date")
 
 
 def parse_company_changes(lines: DataFrame) -> Parsed:
@@ -110,7 +115,5 @@ def parse_company_changes(lines: DataFrame) -> Parsed:
         company_id.alias("company_id"),
         F.when(name != "", name).alias("company_name"),
         reason.alias(REASON))
-    good = checked.where(F.col(REASON).isNull()).select(
-        "change_date", "change_kind", "line_no", "company_id", "company_name")
     source = F.concat(F.lit("company_changes:"), F.col("change_kind"))
-    return Parsed(good, _quarantine(checked, source, "change_date"))
+    return _parsed(checked, ["change_date", "change_kind", "line_no", "company_id", "company_name"], source, "change_date")

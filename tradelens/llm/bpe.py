@@ -283,11 +283,13 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids end to end, and the offsets at which each text's ids begin and end."""
         parts = [word_parts(t) for t in texts]
-        flats, tokens, group = [], [], []
+        flats, tokens, group, held = [], [], [], 0
         for part in chain.from_iterable(parts):
             group.append(part)
-            if sum(map(len, group[-1:])) >= PART_CHARS or sum(map(len, group)) >= 4 * PART_CHARS:
+            held += len(part)
+            if len(part) >= PART_CHARS or held >= 4 * PART_CHARS:
                 self._flush(group, flats, tokens)
+                held = 0
         self._flush(group, flats, tokens)
         per_part = np.concatenate(tokens) if tokens else np.empty(0, np.int64)
         edges = np.concatenate(([0], np.cumsum(per_part)))

@@ -166,6 +166,7 @@ def mix_documents(documents: DataFrame, weights: Sequence[float], share: float =
     targets = checkpointed(source_targets(sizes, weights, share, most, least))
     begun = mix_sources(sizes, targets, key=key).where("first_word = 0 and words > 0")
     times = begun.groupBy(key, "row_no").count().groupBy(F.col(key).alias("_key")).agg(F.max("count").alias("_times"))
-    return (documents.join(times, documents[key].eqNullSafe(F.col("_key")))
-            .where(word_count(text_column) > 0)
-            .withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*documents.columns))
+    # Held as one value, so that no column of the documents clashes with those made here.
+    rows = documents.where(word_count(text_column) > 0).select(F.struct(*documents.columns).alias("_row"))
+    return (rows.join(times, F.col("_row")[key].eqNullSafe(F.col("_key")))
+            .select("_row", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select("_row.*"))

@@ -31,6 +31,7 @@ ASSIGNMENT = re.compile(
 ASSIGNED_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 LEAST_VALUE = 6
 # Access keys of 20 characters or more and hex strings of 24 or more lie inside a run of these.
+# Shorter runs say too little about their format to be told from words, and aren't scored.
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
@@ -51,6 +52,18 @@ def pattern_spans(text: str, tokens: list[re.Match]) -> list[tuple[str, int, int
     return spans
 
 
+def outside(tokens: list[re.Match], spans: list[tuple[int, int]]) -> list[re.Match]:
+    """The tokens that none of the spans touches; tokens come in order, spans in any."""
+    free, spans, at, reach = [], sorted(spans), 0, 0
+    for token in tokens:
+        while at < len(spans) and spans[at][0] < token.end():
+            reach = max(reach, spans[at][1])
+            at += 1
+        if reach <= token.start():
+            free.append(token)
+    return free
+
+
 # Symbols of the automata: classes of characters that formats treat alike.
 CLASSES = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+", "/", "_", "=", "-", ".")
 SYMBOL_OF = {char: k for k, chars in enumerate(CLASSES) for char in chars}
@@ -200,7 +213,9 @@ def learn_formats(documents: DataFrame, text_column: str = "text", key: str = "d
                   sample_rows: int = 20_000, examples: int = 4_000) -> SecretFormats:
     """Learn the formats from about `sample_rows` documents and at most `examples` strings of each sort.
 
-    At most ten strings of each sort count for a document.
+    At most ten strings of each sort count for a document, and none of over 256 characters.
+    Repeated strings count once, null and empty texts have none, and without any
+    credentials nothing counts as one.
     """
     def make():
         def run(texts):
@@ -210,7 +225,7 @@ def learn_formats(documents: DataFrame, text_column: str = "text", key: str = "d
                 spans = pattern_spans(text or "", tokens)
                 values = [text[a:b] if kind != ASSIGN else ASSIGNMENT.match(text, a)[2] for kind, a, b in spans]
                 found[0].append(values[:10])
-                found[1].append([m[0] for m in tokens if not any(a < m.end() and m.start() < b for _, a, b in spans)][:10])
+                found[1].append([m[0] for m in outside(tokens, [s[1:] for s in spans])[:10]])
             return found
         return run
 
@@ -238,10 +253,8 @@ class Scanner:
         tokens = list(TOKEN.finditer(text))
         found = [(a, KINDS.index(kind), b, None) for kind, a, b in pattern_spans(text, tokens)]
         if self.formats.credentials:
-            taken = [(a, b) for a, _, b, _ in found]
-            for m in tokens:
-                if (score := self._score(m[0])) > self.formats.threshold and \
-                        not any(a < m.end() and m.start() < b for a, b in taken):
+            for m in outside(tokens, [(a, b) for a, _, b, _ in found]):
+                if (score := self._score(m[0])) > self.formats.threshold:
                     found.append((m.start(), KINDS.index(FORMAT), m.end(), score))
         return [{"kind": KINDS[k], "start": a, "end": b, "score": score}
                 for a, k, b, score in sorted(found, key=lambda x: x[:3])]

@@ -26,7 +26,7 @@ from tradelens.session import new_workspace
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 16
 # A header longer than this is taken for damage.
-HEADER_LIMIT = 1 << 20
+HEADER_LIMIT = 1 << 28
 
 WRITTEN = "archive string, records long"
 RECORDS = """archive string, offset long, record_id string, record_type string, target_uri string, refers_to string,

@@ -171,11 +171,14 @@ def chosen_paths(sketches: DataFrame, runs: int, near: float) -> tuple[DataFrame
             break
         inside = level.join(large.select("path"), "path", "left_semi").join(sketches.select("doc_id", "sketch"), "doc_id")
         if LEADERS:
-            inside = stored(_led(inside))
+            # The nodes that a text goes on to take far less room than its sketch.
+            inside = stored(_led(inside).withColumn("onward", _children(F.col("path"), F.col("sketch"))).drop("sketch", "path"))
             found = inside.select(F.explode(_leader_links(near)).alias("link")).select("link.a", "link.b").where("a != b").distinct()
             links = checkpointed(found if links is None else links.unionByName(found))
             inside = inside.where(~F.exists("leaders", lambda leader: leader["same"] >= COVERED * PLACES))
-        level = inside.select("doc_id", F.explode(_children(F.col("path"), F.col("sketch"))).alias("path"))
+        else:
+            inside = inside.withColumn("onward", _children(F.col("path"), F.col("sketch")))
+        level = inside.select("doc_id", F.explode("onward").alias("path"))
         if links is None:
             level = level.withColumn("linked", F.col("doc_id"))
         else:

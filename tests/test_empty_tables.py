@@ -22,7 +22,9 @@ def empty(tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", ["stream_enrich_access_log", "stream_order_feed_ingest", "lead_conversion_model", "enrich_access_log",
-                                   "parse_lead_feed", "most_popular_products", "top_products_per_country"])
+                                   "parse_lead_feed", "most_popular_products", "top_products_per_country",
+                                   "products_bought_together", "customer_retention", "product_demand_forecast",
+                                   "merge_duplicate_companies", "warehouse_refresh"])
 def test_no_rows_give_no_rows(spark, empty, query):
     assert getattr(queries, query)(spark, empty).collect() == []
 

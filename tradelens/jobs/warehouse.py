@@ -5,7 +5,8 @@ tables are dropped and recreated from their declared schema, and rows that
 break a NOT NULL or length rule go to a reject table instead. Reports are
 published by loading each report's CSV file into a new table version and then
 replacing the report's view in one catalog operation, so a reader sees either
-the old or the new complete table, never an empty or partial one.
+the old or the new complete table, never an empty or partial one. A refresh
+brings a loaded base table up to date with later deliveries.
 """
 
 from __future__ import annotations
@@ -70,6 +71,23 @@ def _reject_reason(table: str) -> F.Column:
     return reason
 
 
+def _create_base_table(spark: SparkSession, database: str, table: str, name: str) -> None:
+    ddl = ", ".join(f"{c} {t}" + ("" if (table, c) in NULLABLE else " NOT NULL") for c, t in BASE_TABLE_DDL[table])
+    spark.sql(f"CREATE TABLE {database}.{name} ({ddl}) USING parquet")
+
+
+def _checked(df: DataFrame, table: str) -> DataFrame:
+    """Rows in the table's declared types, with the reason to reject each, NULL for good ones."""
+    return df.select([F.col(c).cast(t).alias(c) for c, t in BASE_TABLE_DDL[table]]).withColumn(
+        "_reason", _reject_reason(table))
+
+
+def _rejects(checked: DataFrame, table: str) -> DataFrame:
+    return checked.where(F.col("_reason").isNotNull()).select(
+        F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
+        F.to_json(F.struct(*[c for c, _ in BASE_TABLE_DDL[table]])).alias("row_json"))
+
+
 def load_base_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> DataFrame:
     """Drop, recreate and bulk-load the base tables; returns loaded and rejected rows.
 
@@ -80,19 +98,12 @@ def load_base_tables(spark: SparkSession, tables: dict[str, DataFrame], database
     spark.sql(f"CREATE TABLE {database}.rejected_rows "
               "(table_name STRING, reason STRING, row_json STRING) USING parquet")
     for table, df in tables.items():
-        columns = BASE_TABLE_DDL[table]
-        ddl = ", ".join(f"{c} {t}" + ("" if (table, c) in NULLABLE else " NOT NULL")
-                        for c, t in columns)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-        spark.sql(f"CREATE TABLE {database}.{table} ({ddl}) USING parquet")
-        typed = df.select([F.col(c).cast(t).alias(c) for c, t in columns])
-        checked = typed.withColumn("_reason", _reject_reason(table))
+        _create_base_table(spark, database, table, table)
+        checked = _checked(df, table)
         checked.where(F.col("_reason").isNull()).drop("_reason").write.insertInto(
             f"{database}.{table}")
-        checked.where(F.col("_reason").isNotNull()).select(
-            F.lit(table).alias("table_name"), F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*[c for c, _ in columns])).alias("row_json")).write.insertInto(
-            f"{database}.rejected_rows")
+        _rejects(checked, table).write.insertInto(f"{database}.rejected_rows")
     rejected = spark.table(f"{database}.rejected_rows").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rejected_rows"))
     loaded = reduce(DataFrame.unionByName, [
@@ -103,6 +114,47 @@ def load_base_tables(spark: SparkSession, tables: dict[str, DataFrame], database
         "table_name", "loaded_rows", F.coalesce("rejected_rows", F.lit(0)).alias("rejected_rows"))
 
 
+def refresh_base_table(spark: SparkSession, database: str, table: str, key: str, current: DataFrame,
+                       folder: str) -> DataFrame:
+    """Bring a loaded base table up to date with `current`, which has one row per key.
+
+    Good rows with a new key are inserted; a good row that differs from any
+    stored row of its key replaces them all. Rejected rows leave the table as
+    it is and join the reject table, once however often they come. The changes
+    are stored in `folder` first and returned from there: `table_name`,
+    `row_id` and `action`, so a run that stopped early can simply start again.
+
+    The table is rewritten beside the old one, which then keeps its rows under
+    a name with the run's version, for readers that still use it. Without any
+    change to apply, nothing is rewritten.
+    """
+    columns = [c for c, _ in BASE_TABLE_DDL[table]]
+    row = F.struct(*columns)
+    stored = spark.table(f"{database}.{table}")
+    # All rows of a key are equal to the current row if the least and the greatest are.
+    known = stored.groupBy(key).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    action = (F.when(F.col("_reason").isNotNull(), "rejected").when(F.col("_least").isNull(), "inserted")
+              .when((F.col("_least") != row) | (F.col("_greatest") != row), "updated"))
+    (_checked(current, table).join(known, key, "left").withColumn("action", action)
+     .where(F.col("action").isNotNull()).select(*columns, "_reason", "action").write.parquet(folder))
+    changes = spark.read.parquet(folder)
+
+    rejects = _rejects(changes, table)
+    kept = spark.table(f"{database}.rejected_rows").where(F.col("table_name") == table)
+    rejects.join(kept, ["table_name", "row_json"], "left_anti").select(rejects.columns).write.insertInto(
+        f"{database}.rejected_rows")
+
+    applied = changes.where(F.col("action") != "rejected").select(*columns)
+    if not applied.isEmpty():
+        version = uuid.uuid4().hex[:12]
+        _create_base_table(spark, database, table, f"{table}__new{version}")
+        stored.join(applied, key, "left_anti").select(*columns).unionByName(applied).write.insertInto(
+            f"{database}.{table}__new{version}")
+        spark.sql(f"ALTER TABLE {database}.{table} RENAME TO {database}.{table}__until{version}")
+        spark.sql(f"ALTER TABLE {database}.{table}__new{version} RENAME TO {database}.{table}")
+    return changes.select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), "action")
+
+
 def publish_reports(spark: SparkSession, reports: dict[str, DataFrame], csv_root: str,
                     database: str) -> DataFrame:
     """Write each report as one CSV file, load it into a new table and swap the view.

@@ -1,4 +1,4 @@
-"""Which products the visitors of a country buy.
+"""Which products the visitors of a country buy, and which are bought together.
 
 Logs reach customers only through the login name. Visitors are de-duplicated
 per country and joined to customers first, so that only orders of customers who
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def product_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (customer_id, prod_id, user_name) of orders with a known customer."""
     pairs = orders.where(F.col("customer_id").isNotNull()).select("customer_id", "prod_id").distinct()
@@ -87,3 +86,27 @@ def top_products_per_country(orders: DataFrame, customers: DataFrame, weblogs: D
         Window.partitionBy("country").orderBy(F.desc("total_orders"), F.asc("prod_id")))
     return (totals.withColumn("product_rank", rank).where(F.col("product_rank") <= k)
             .select("country", "product_rank", "prod_id", "total_orders"))
+
+
+def products_bought_together(orders: DataFrame, customers: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """Per product, the k others that share the most baskets with it, ranked 1..k.
+
+    A basket is the set of different products that a known customer ordered on
+    one UTC day. Each pair of its products is made once, counted before the
+    shuffle where Spark can, and only then listed from both sides. So the work
+    grows with the square of the different products in one basket, never with
+    the units or repeated orders in it.
+    """
+    baskets = (orders.where(F.col("created_date").isNotNull())
+               .select("customer_id", F.to_date("created_date").alias("day"), "prod_id")
+               .join(products.select("prod_id"), "prod_id", "left_semi")
+               .join(customers.select("customer_id"), "customer_id", "left_semi").distinct())
+    pairs = (baskets.join(baskets.withColumnRenamed("prod_id", "companion_id"), ["customer_id", "day"])
+             .where(F.col("prod_id") < F.col("companion_id"))
+             .groupBy("prod_id", "companion_id").agg(F.count(F.lit(1)).alias("baskets")))
+    both = pairs.select(F.inline(F.array(
+        F.struct("prod_id", "companion_id", "baskets"),
+        F.struct(F.col("companion_id").alias("prod_id"), F.col("prod_id").alias("companion_id"), "baskets"))))
+    rank = F.row_number().over(Window.partitionBy("prod_id").orderBy(F.desc("baskets"), F.asc("companion_id")))
+    return (both.withColumn("companion_rank", rank).where(F.col("companion_rank") <= k)
+            .select("prod_id", "companion_rank", "companion_id", "baskets"))

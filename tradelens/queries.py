@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tradelens.datasets import Datasets
 from tradelens.operators import changes, orders, quality, weblogs
-from tradelens.plans import leads, products, sales, traffic, visits
+from tradelens.plans import demand, leads, products, retention, sales, traffic, visits
 
 # Dates and ids the standard queries are asked for.
 AS_OF = dt.date(2024, 8, 15)
@@ -290,6 +290,23 @@ def top_products_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.top_products_per_country(ds.orders, ds.customers, ds.weblogs)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the five most often bought with it on one day."""
+    ds = Datasets(spark, tables_dir)
+    return products.products_bought_together(ds.orders, ds.customers, ds.products)
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's expected orders over the two weeks from the forecast date on."""
+    return demand.product_demand_forecast(Datasets(spark, tables_dir).new_orders)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers who first ordered in a month order again in each later month."""
+    ds = Datasets(spark, tables_dir)
+    return retention.customer_retention(ds.orders, ds.customers)
+
+
 # Table changes -------------------------------------------------------------
 
 def _staged(ds: Datasets, kind: str | None = None) -> DataFrame:
@@ -337,6 +354,13 @@ def company_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.company_name_history(ds.companies, ds.changes.good)
 
 
+def merge_duplicate_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies of the same name merged into one, with their products and orders."""
+    from tradelens.jobs.duplicates import merge_duplicate_companies as merge
+    ds = Datasets(spark, tables_dir)
+    return merge(_store(spark, "merged_companies"), company_change_load(spark, tables_dir), ds.products, ds.orders)
+
+
 # Quality -------------------------------------------------------------------
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,17 +480,32 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(spark, reports, f"{store.root}/published", database)
 
 
-def warehouse_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four base tables recreated and bulk-loaded; loaded and rejected rows."""
+def _load_warehouse(ds: Datasets, root: str) -> tuple[str, DataFrame]:
+    """Bulk-load the base tables into a new database; its name, and the loaded and rejected rows."""
     from tradelens.jobs.warehouse import ensure_database, load_base_tables
-    ds, store = Datasets(spark, tables_dir), _store(spark, "warehouse")
-    database = "tradelens_" + store.root.rsplit("-", 1)[-1]
-    ensure_database(spark, database, f"{store.root}/warehouse")
-    return load_base_tables(spark, {
+    database = "tradelens_" + root.rsplit("-", 1)[-1]
+    ensure_database(ds.spark, database, f"{root}/warehouse")
+    return database, load_base_tables(ds.spark, {
         "companies": ds.companies, "customers": ds.customers, "products": ds.products,
         "orders": ds.platform_orders}, database)
 
 
+def warehouse_base_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four base tables recreated and bulk-loaded; loaded and rejected rows."""
+    return _load_warehouse(Datasets(spark, tables_dir), _store(spark, "warehouse").root)[1]
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded companies and orders brought up to date with all later deliveries; one row per change."""
+    from tradelens.jobs.warehouse import refresh_base_table
+    ds, root = Datasets(spark, tables_dir), _store(spark, "warehouse_refresh").root
+    database, _ = _load_warehouse(ds, root)
+    companies = changes.apply_company_changes(ds.companies, ds.changes.good)
+    current_orders = orders.order_upsert(ds.platform_orders, ds.new_orders)
+    return refresh_base_table(spark, database, "companies", "company_id", companies, f"{root}/changed_companies").unionByName(
+        refresh_base_table(spark, database, "orders", "order_id", current_orders, f"{root}/changed_orders"))
+
+
 # Streaming -----------------------------------------------------------------
 # Each stream reads the line tables as landing files, runs until every
 # available file is processed, and returns what its sinks hold.

@@ -22,8 +22,12 @@ FRAGMENTS = [
     ("new_orders", "operators/new_orders.sql"),
     ("orders", "operators/orders.sql"),
     ("weblogs", "operators/weblogs.sql"),
+    ("current_companies", "operators/company_change_load.sql"),
+    ("current_orders", "operators/order_upsert.sql"),
 ]
-FRAGMENT_FILES = {file for _, file in FRAGMENTS}
+# The results of these queries serve others as fragments, too.
+QUERY_FRAGMENTS = {"current_companies", "current_orders"}
+FRAGMENT_FILES = {file for name, file in FRAGMENTS if name not in QUERY_FRAGMENTS}
 
 # Input tables the SQL reads, registered as views of the same name.
 INPUT_TABLES = [

@@ -2,16 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.session import checkpoint_dir, new_workspace
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of the steps run here as each one ends.
+
+    Their results are kept elsewhere, so that the many steps of a loop don't fill the executors' disks.
+    """
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and keep it in the session's shared checkpoint folder."""
     checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+    with _dropping_shuffles(frame.sparkSession):
+        # The setting counts for frames made under it.
+        return frame.select("*").checkpoint()
 
 
 def stored(frame: DataFrame) -> DataFrame:
@@ -20,7 +45,8 @@ def stored(frame: DataFrame) -> DataFrame:
     Spark carries those through checkpoints and combines them, which takes longer with every turn.
     """
     path = f"{new_workspace(frame.sparkSession, 'steps')}/rows"
-    frame.write.parquet(path)
+    with _dropping_shuffles(frame.sparkSession):
+        frame.select("*").write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tradelens.jobs import copies, day_reports
 from tradelens.jobs.store import SnapshotStore
 from tradelens.operators.weblogs import enrich_access_log
+from tradelens.session import TASK_SIZE, use_small_tasks
 from tradelens.sources.access_log import parse_access_log
 from tradelens.sources.feeds import parse_direct_feed
 
@@ -25,3 +26,12 @@ def test_feed_lines_are_split_once(spark):
     assert plan(parsed.good).count("split(") == 1
     assert [r["order_id"] for r in parsed.good.collect()] == [11]
     assert [r["line_no"] for r in parsed.bad.collect()] == [2]
+
+
+def test_tasks_stay_small_unless_the_session_sets_their_size(spark):
+    session = spark.newSession()
+    use_small_tasks(session)
+    assert session.conf.get(TASK_SIZE) == "8m"
+    session.conf.set(TASK_SIZE, "32m")
+    use_small_tasks(session)
+    assert session.conf.get(TASK_SIZE) == "32m"

@@ -35,3 +35,18 @@ def test_tasks_stay_small_unless_the_session_sets_their_size(spark):
     session.conf.set(TASK_SIZE, "32m")
     use_small_tasks(session)
     assert session.conf.get(TASK_SIZE) == "32m"
+
+
+def test_log_fields_are_cut_out_once(spark):
+    # A made-up log line whose host and time hold characters that end other fields.
+    line = '1.2.3.4 a"b u"1 [01/Jul/2024:06:35:30 +0000] "GET / x" 200 - "" "Agent iPad"'
+    odd = 'h"] - me [a "b" c] "GET" 404 7 "r" ""'
+    lines = spark.createDataFrame([(DAY, 1, line), (DAY, 2, odd)], "log_date date, line_no bigint, line string")
+    ranges = spark.createDataFrame([(16909056, 16909311, "XX")], "ip_start bigint, ip_end bigint, country string")
+    parsed = parse_access_log(lines).good
+    weblogs = enrich_access_log(parsed, ranges)
+    assert "regexp_extract(" not in plan(weblogs)
+    assert [tuple(r) for r in parsed.orderBy("line_no").select("client_ip", "client_identity", "user_name", "log_time", "user_agent").collect()] == [
+        ("1.2.3.4", 'a"b', 'u"1', "[01/Jul/2024:06:35:30 +0000]", "Agent iPad"), ('h"]', "-", "me", '[a "b" c]', "")]
+    assert [tuple(r) for r in weblogs.orderBy("line_no").select("user_name", "country", "device").collect()] == [
+        ('u"1', "XX", "Apple iPad"), ("me", None, "Unknown")]

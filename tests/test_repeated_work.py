@@ -50,3 +50,13 @@ def test_log_fields_are_cut_out_once(spark):
         ("1.2.3.4", 'a"b', 'u"1', "[01/Jul/2024:06:35:30 +0000]", "Agent iPad"), ('h"]', "-", "me", '[a "b" c]', "")]
     assert [tuple(r) for r in weblogs.orderBy("line_no").select("user_name", "country", "device").collect()] == [
         ('u"1', "XX", "Apple iPad"), ("me", None, "Unknown")]
+
+
+def test_only_orders_of_leading_countries_are_put_together(spark):
+    buyers = spark.createDataFrame([(1, 10, DAY), (2, 20, DAY), (3, 30, DAY)], "customer_id bigint, prod_id bigint, load_date date")
+    customers = spark.createDataFrame([(1, "a", DAY, DAY), (2, "b", DAY, DAY), (3, "c", DAY, DAY)],
+                                      "customer_id bigint, user_name string, valid_from date, valid_to date")
+    visitors = spark.createDataFrame([("AA", "a", DAY), ("AA", "b", DAY), ("BB", "c", DAY)], "country string, user_name string, load_date date")
+    found = day_reports.most_popular_products_by_day(buyers, customers, visitors, DAY, DAY)
+    assert sorted(tuple(r) for r in found.collect()) == [(DAY, 10, "AA"), (DAY, 20, "AA")]
+    assert "Aggregate [customer_id" not in plan(found)

@@ -110,13 +110,17 @@ def top_country_by_day(visitors: DataFrame, first: dt.date, last: dt.date) -> Da
         DAY, "top.country", F.col("top.users").cast("bigint").alias("users"))
 
 
-def _first_orders_from(buyers: DataFrame, customers: DataFrame, visitors: DataFrame) -> DataFrame:
-    """For each country, product and version of `customers`, the first day on which a login had visited and ordered."""
-    first_buy = buyers.groupBy("customer_id", "prod_id").agg(F.min(DAY).alias("bought"))
-    buys = (first_buy.join(customers.where(F.col("user_name").isNotNull()).select("customer_id", "user_name", *VALID), "customer_id")
-            .groupBy("user_name", "prod_id", *VALID).agg(F.min("bought").alias("bought")))
-    return (_first_visits(visitors).join(buys, "user_name").groupBy("country", "prod_id", *VALID)
-            .agg(F.min(F.greatest("visited", "bought")).alias("since")))
+def _first_orders_from(buyers: DataFrame, customers: DataFrame, visitors: DataFrame, top: DataFrame) -> DataFrame:
+    """For each country in `top`, product and version of `customers`, the first day on which a login had visited and ordered.
+
+    Only visitors of countries that lead on some day count, and orders meet them by
+    customer, so that no other customer's purchases are put together.
+    """
+    leading = F.broadcast(top.select("country").distinct())
+    seen = _first_visits(visitors.join(leading, "country", "left_semi"))
+    visiting = customers.where(F.col("user_name").isNotNull()).select("customer_id", "user_name", *VALID).join(seen, "user_name")
+    return (buyers.join(visiting.select("customer_id", "country", "visited", *VALID), "customer_id")
+            .groupBy("country", "prod_id", *VALID).agg(F.min(F.greatest("visited", DAY)).alias("since")))
 
 
 def _held_on(day: Column) -> Column:
@@ -127,7 +131,7 @@ def most_popular_products_by_day(buyers: DataFrame, customers: DataFrame, visito
                                  first: dt.date, last: dt.date) -> DataFrame:
     """Per day, the products ordered by visitors of that day's top country."""
     top = top_country_by_day(visitors, first, last)
-    return (_first_orders_from(buyers, customers, visitors).join(top, "country").where(_held_on(F.col(DAY)))
+    return (_first_orders_from(buyers, customers, visitors, top).join(top, "country").where(_held_on(F.col(DAY)))
             .select(DAY, "prod_id", "country"))
 
 
@@ -158,7 +162,7 @@ def key_figures(store: SnapshotStore, first: dt.date, last: dt.date) -> DataFram
     given = leads.groupBy(DAY).agg(F.sum("leads").alias("n")).withColumn("_all", F.lit(1))
     converted = _held_days(_running(given, ["_all"], {"converted_leads": F.col("n")}), ["_all"], F.lit(first), F.lit(last)).drop("_all")
     top = top_country_by_day(visitors, first, last)
-    started = _first_orders_from(buyers, store.valid_versions("customers", first, last), visitors).groupBy(
+    started = _first_orders_from(buyers, store.valid_versions("customers", first, last), visitors, top).groupBy(
         "country", "since", *VALID).agg(F.count(F.lit(1)).alias("n"))
     popular = started.join(top, "country").where(_held_on(F.col(DAY))).groupBy(DAY).agg(F.sum("n").alias("popular_products"))
     device = most_used_devices_by_day(devices, first, last, k=1)

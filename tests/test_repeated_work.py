@@ -60,3 +60,17 @@ def test_only_orders_of_leading_countries_are_put_together(spark):
     found = day_reports.most_popular_products_by_day(buyers, customers, visitors, DAY, DAY)
     assert sorted(tuple(r) for r in found.collect()) == [(DAY, 10, "AA"), (DAY, 20, "AA")]
     assert "Aggregate [customer_id" not in plan(found)
+
+
+def test_price_lists_do_not_multiply_the_sorted_sales(spark):
+    days = [DAY + dt.timedelta(days=n) for n in range(3)]
+    # The first orders of the group have no price yet.
+    groups = spark.createDataFrame([(1, 10, 7, 2024, None, 2, days[0]), (1, 10, 7, 2024, 100, 3, days[1]), (1, 10, 7, 2024, None, 1, days[2])],
+                                   "company_id bigint, prod_id bigint, sale_month int, sale_year int, sales int, units bigint, load_date date")
+    groups = groups.withColumn("sales", F.col("sales").cast("decimal(25,4)"))
+    prices = spark.createDataFrame([(10, 4, days[0], days[1]), (10, 5, days[2], days[2])], "prod_id bigint, prod_unit_price int, valid_from date, valid_to date")
+    found = day_reports.monthly_sales_by_day(groups, prices.withColumn("prod_unit_price", F.col("prod_unit_price").cast("decimal(15,4)")))
+    assert sorted((r["load_date"], r["monthly_sales"], r["monthly_profit"]) for r in found.collect()) == [
+        (days[0], None, None), (days[1], 100, 80), (days[2], 100, 70)]
+    windows = [x for x in plan(found).splitlines() if "Window [" in x and "company_id" in x]
+    assert windows and not any("valid_from" in x for x in windows)

@@ -54,40 +54,34 @@ def monthly_sales_by_day(groups: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly sales and profit as of each day on which a version of `products` is valid.
 
     A (company, product, month) group's contribution changes only on days it
-    gains orders. Its changes are summed per month and day, accumulated per
-    month, and held until the month's next change. Group sales are NULL
-    while all its prices are NULL, so counts of non-NULL contributions are
-    carried to tell a NULL total from a zero one. Each version values the
-    whole order history at its own prices.
+    gains orders. Group sales are NULL while all its prices are NULL, so counts
+    of non-NULL contributions are carried to tell a NULL total from a zero one.
+    A group's profit is its sales less its units at the product's price, so its
+    changes are found once, whatever the number of versions, and only then meet
+    the prices. They are summed per month and day, accumulated per month, and held
+    until the month's next change. Each version values the whole order history at
+    its own prices.
     """
     prices = products.groupBy("prod_id", "prod_unit_price", *VALID).agg(F.count(F.lit(1)).alias("mult"))
-    keys = ["company_id", "prod_id", "sale_month", "sale_year", "prod_unit_price", *VALID]
-    joined = groups.join(prices, "prod_id")
-    w = Window.partitionBy(*keys).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
-    running = joined.select(*keys, DAY, "mult",
-                            F.sum("sales").over(w).alias("sales"), F.sum("units").over(w).alias("units"))
-    running = running.withColumn(
-        "profit", F.col("sales") - F.col("prod_unit_price") * F.col("units").cast("decimal(20,0)"))
-    prev = Window.partitionBy(*keys).orderBy(DAY)
-
-    def change(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.lag(c).over(prev), F.lit(0))
-
-    def count_change(c: str) -> Column:
-        now = F.col(c).isNotNull().cast("int")
-        before = F.coalesce(F.lag(F.col(c).isNotNull().cast("int")).over(prev), F.lit(0))
-        return now - before
-
+    group = Window.partitionBy("company_id", "prod_id", "sale_month", "sale_year").orderBy(DAY)
+    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
+    known = F.count("sales").over(so_far) > 0
+    seen = groups.select(
+        "company_id", "prod_id", "sale_month", "sale_year", DAY, "sales", known.alias("known"),
+        F.when(known, F.sum("units").over(so_far)).otherwise(0).alias("valued"), F.row_number().over(group).alias("nth"))
+    changes = seen.select(
+        "prod_id", "sale_month", "sale_year", DAY, F.coalesce("sales", F.lit(0)).alias("sales"),
+        (F.col("valued") - F.lag("valued", 1, 0).over(group)).alias("units"),
+        (F.col("known").cast("int") - F.lag(F.col("known").cast("int"), 1, 0).over(group)).alias("n_known"),
+        (F.col("nth") == 1).cast("int").alias("n_groups"))
     month = ["sale_month", "sale_year", *VALID]
-    deltas = running.select(
-        *month, DAY,
-        (change("sales") * F.col("mult")).alias("d_sales"),
-        (change("profit") * F.col("mult")).alias("d_profit"),
-        (count_change("sales") * F.col("mult")).alias("d_n_sales"),
-        (count_change("profit") * F.col("mult")).alias("d_n_profit"),
-        (F.when(F.lag(DAY).over(prev).isNull(), 1).otherwise(0) * F.col("mult")).alias("d_groups"))
-    per_day = deltas.groupBy(*month, DAY).agg(
-        *[F.sum(c).alias(c) for c in ["d_sales", "d_profit", "d_n_sales", "d_n_profit", "d_groups"]])
+    profit = F.col("sales") - F.col("prod_unit_price") * F.col("units").cast("decimal(20,0)")
+    per_day = changes.join(prices, "prod_id").groupBy(*month, DAY).agg(
+        F.sum(F.col("sales") * F.col("mult")).alias("d_sales"),
+        F.sum(F.coalesce(profit, F.lit(0)) * F.col("mult")).alias("d_profit"),
+        F.sum(F.col("n_known") * F.col("mult")).alias("d_n_sales"),
+        F.sum(F.when(F.col("prod_unit_price").isNotNull(), F.col("n_known")).otherwise(0) * F.col("mult")).alias("d_n_profit"),
+        F.sum(F.col("n_groups") * F.col("mult")).alias("d_groups"))
     totals = _held_days(_running(per_day, month, {
         "sales": F.col("d_sales"), "profit": F.col("d_profit"), "n_sales": F.col("d_n_sales"),
         "n_profit": F.col("d_n_profit"), "n_groups": F.col("d_groups")}), month, F.col("valid_from"), F.col("valid_to"))

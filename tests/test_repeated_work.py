@@ -74,3 +74,22 @@ def test_price_lists_do_not_multiply_the_sorted_sales(spark):
         (days[0], None, None), (days[1], 100, 80), (days[2], 100, 70)]
     windows = [x for x in plan(found).splitlines() if "Window [" in x and "company_id" in x]
     assert windows and not any("valid_from" in x for x in windows)
+
+
+def test_new_days_are_written_in_one_pass(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    def orders(days):
+        rows = spark.sparkContext.parallelize([(d, 1) for d in days], 1).map(seen)
+        found = spark.createDataFrame(rows, "feed_date date, order_id bigint")
+        return found.select("feed_date", *[F.col("order_id") if c == "order_id" else F.lit(None).alias(c) for c in copies.ORDER_COLUMNS])
+
+    store, later = SnapshotStore(spark, str(tmp_path)), DAY + dt.timedelta(days=1)
+    store.write_days(orders([DAY]), "orders", [DAY, later], "feed_date")
+    assert read.value == 1 and store.versions("orders") == [DAY, later]
+    store.write_days(orders([later]), "orders", [DAY, later], "feed_date")
+    assert [r["load_date"] for r in store.read("orders").collect()] == [later]

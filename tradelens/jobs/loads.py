@@ -74,7 +74,7 @@ FEED_SOURCES = ["direct_feed_lines", "lead_feed_lines", "access_log_lines"]
 
 
 def _day_inputs(inputs: Datasets, days: list[dt.date]):
-    """The day tables and rejected lines of the given file dates, parsed in one pass."""
+    """Direct orders, leads, weblogs and rejected lines of the given file dates."""
     lo, hi = min(days), max(days)
 
     def window(df: DataFrame, col: str) -> DataFrame:
@@ -83,10 +83,9 @@ def _day_inputs(inputs: Datasets, days: list[dt.date]):
     direct = parse_direct_feed(window(inputs.direct_feed_lines, "feed_date"))
     leads = parse_lead_feed(window(inputs.lead_feed_lines, "feed_date"))
     logs = parse_access_log(window(inputs.access_log_lines, "log_date"))
-    new_orders = combine_order_feeds(direct.good, converted_lead_orders(leads.good))
     weblogs = enrich_access_log(logs.good, inputs.ip_ranges)
     bad = direct.bad.unionByName(leads.bad).unionByName(logs.bad)
-    return new_orders, leads.good, weblogs, bad
+    return direct.good, leads.good, weblogs, bad
 
 
 def load_raw_files(files: RawFiles, store: SnapshotStore) -> DataFrame:
@@ -125,9 +124,11 @@ def load_days(inputs: Datasets, store: SnapshotStore, audit: LoadAudit,
     """Replace the day partitions and quarantine of `days`; returns rows per day and table."""
     attempts = audit.start([(d, t) for d in days for t in DAY_TABLE_NAMES])
     try:
-        new_orders, leads, weblogs, bad = _day_inputs(inputs, days)
-        store.write_days(new_orders, "orders", days, "feed_date")
+        direct, leads, weblogs, bad = _day_inputs(inputs, days)
         store.write_days(leads, "leads", days, "feed_date")
+        # The leads just stored are read back, so that their lines aren't parsed again for the orders.
+        stored_leads = store.read("leads").where(F.col("load_date").isin(days))
+        store.write_days(combine_order_feeds(direct, converted_lead_orders(stored_leads)), "orders", days, "feed_date")
         store.write_days(weblogs, "weblogs", days, "log_date")
         store.write_quarantine(bad, days, FEED_SOURCES)
         keep_state(store, days)

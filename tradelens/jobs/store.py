@@ -89,19 +89,24 @@ class SnapshotStore:
 
         One distributed write with dynamic partition overwrite replaces the
         days that have rows; each day without rows gets an empty partition,
-        which replaces whatever an earlier load left there.
+        which replaces whatever an earlier load left there. Only days that are
+        stored already are looked up in `df` for it: any other day has rows if
+        the write made its partition.
         """
         days = sorted(set(days))
+        before = set(days).intersection(self.versions(table))
         stored = df.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields],
             F.col(date_col).cast("date").alias(PARTITION))
         in_range = stored.where(F.col(PARTITION).isin(days))
-        with_rows = {r[0] for r in in_range.select(PARTITION).distinct().collect()}
+        reloaded = stored.where(F.col(PARTITION).isin(sorted(before))).select(PARTITION).distinct()
+        with_rows = {r[0] for r in reloaded.collect()} if before else set()
         # Rebalancing on the day gives about one file per day, while adaptive
         # execution still splits an oversized day over several tasks.
         (in_range.hint("rebalance", PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
          .parquet(self.table_dir(table)))
+        with_rows |= set(self.versions(table)) - before
         empty = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
         for day in days:
             if day not in with_rows:

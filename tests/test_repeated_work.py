@@ -93,3 +93,10 @@ def test_new_days_are_written_in_one_pass(spark, tmp_path):
     assert read.value == 1 and store.versions("orders") == [DAY, later]
     store.write_days(orders([later]), "orders", [DAY, later], "feed_date")
     assert [r["load_date"] for r in store.read("orders").collect()] == [later]
+
+
+def test_copied_orders_are_shuffled_once(spark):
+    rows = spark.range(3).select(F.lit(DAY).alias("load_date"), *[F.col("id").alias(c) for c in copies.ORDER_COLUMNS])
+    arrived = copies.first_arrivals(rows.unionByName(rows), DAY)
+    assert arrived._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert arrived.count() == 6

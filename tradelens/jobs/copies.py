@@ -30,13 +30,14 @@ def first_arrivals(copies: DataFrame, last_copy) -> DataFrame:
     Equal rows (NULL equals NULL) can only be told apart by their number: the
     third of them arrived with the first copy that holds three. They are
     counted per copy first, so a window sees at most one row for each copy, and
-    a row repeated very often is written out again in small steps.
+    a row repeated very often is written out again in small steps. Equal rows of
+    all copies are brought together once, which serves the counts and the window.
     """
     row = Window.partitionBy(*ORDER_COLUMNS)
     earlier = row.orderBy(PARTITION).rowsBetween(Window.unboundedPreceding, -1)
     kept = F.coalesce(F.max(F.when(F.col(PARTITION) == F.lit(last_copy), F.col("held"))).over(row), F.lit(0))
     before = F.coalesce(F.max("held").over(earlier), F.lit(0))
-    new = (copies.groupBy(PARTITION, *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("held"))
+    new = (copies.repartition(*ORDER_COLUMNS).groupBy(PARTITION, *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("held"))
            .withColumn("new", F.least("held", kept) - F.least(before, kept)).where(F.col("new") > 0))
     steps = new.withColumn("step", F.explode(F.sequence(F.lit(0), F.floor((F.col("new") - 1) / REPEATS_A_STEP))))
     size = F.least(F.lit(REPEATS_A_STEP), F.col("new") - F.col("step") * REPEATS_A_STEP)
@@ -54,5 +55,5 @@ def import_daily_copies(store: SnapshotStore, folder: str) -> DataFrame:
         return store.spark.createDataFrame([], T.StructType([T.StructField(PARTITION, T.DateType()), *ORDERS.fields]))
     arrived = first_arrivals(read_daily_copies(store, folder), max(dates))
     (arrived.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(store.table_dir("orders")))
+     .option("compression", "zstd").partitionBy(PARTITION).parquet(store.table_dir("orders")))
     return store.read("orders").select(PARTITION, *ORDER_COLUMNS)

@@ -170,9 +170,9 @@ class SnapshotStore:
         """Write a whole table, in folders by `partition` if given, and return what was stored."""
         path = f"{self.root}/current/{name}"
         if partition:
-            df.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+            df.hint("rebalance", partition).write.partitionBy(partition).parquet(path, compression="zstd")
         else:
-            df.write.parquet(path)
+            df.write.parquet(path, compression="zstd")
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def keep_parsed(self, parsed: Parsed, source: str) -> Parsed:

@@ -3,7 +3,7 @@
 from tests.conftest import tables_dir
 from tradelens import queries
 from tradelens.datasets import Datasets
-from tradelens.operators import orders
+from tradelens.operators import orders, quality
 from tradelens.plans import leads, products, sales, traffic
 
 
@@ -68,3 +68,10 @@ def test_parsing_reads_each_line_once(spark):
     tables = tables_dir("sf0.001")
     for query in (queries.parse_direct_feed, queries.parse_lead_feed, queries.parse_access_log, queries.enrich_access_log):
         assert "_lines.parquet" not in _plan(query(spark, tables))
+
+
+def test_primary_keys_are_not_held_in_memory_to_be_counted(spark):
+    keys = spark.createDataFrame([(k % 9, None) for k in range(10)] + [(None, None)], "company_id bigint, company_name string")
+    found = quality.check_constraints({"companies": keys})
+    assert {r["rule"]: r["violations"] for r in found.collect()}["primary_key:company_id"] == 2
+    assert "keys=[column" not in _plan(found) and "keys=[value" not in _plan(found)

@@ -10,6 +10,7 @@ from tests.conftest import tables_dir
 from tradelens.datasets import Datasets
 from tradelens.jobs import loads
 from tradelens.jobs.day_reports import key_figures, reports_by_day
+from tradelens.jobs.report_state import summed
 from tradelens.jobs.store import SnapshotStore
 from tradelens.jobs.warehouse import REPORT_SCHEMAS
 
@@ -56,3 +57,11 @@ def test_reports_read_no_orders_or_logs(store):
     for name, report in reports_by_day(store, DAYS[2], DAYS[2]).items():
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert "/state/" in plan and "tables/orders" not in plan and "tables/weblogs" not in plan, name
+
+
+def test_orders_are_dealt_out_before_they_are_summed_up(store):
+    """Reading tasks must not hold the sums of all orders they read."""
+    found = summed(store.read("orders"), store.read("weblogs"))
+    for part in ("sales", "buyers"):
+        plan = found[part]._jdf.queryExecution().sparkPlan().toString()
+        assert plan.rindex("HashAggregate") < plan.index("Exchange") < plan.index("FileScan"), part

@@ -32,18 +32,28 @@ PARTS = {
 LISTED = f"{PARTITION} date, batch string, written_at timestamp"
 
 
+SALES_KEYS = ["company_id", "prod_id", "sale_month", "sale_year", PARTITION]
+BUYER_KEYS = ["customer_id", "prod_id", PARTITION]
+
+
 def summed(orders: DataFrame, weblogs: DataFrame) -> dict[str, DataFrame]:
-    """The sums of each day of `orders` and `weblogs`, by their load_date."""
+    """The sums of each day of `orders` and `weblogs`, by their load_date.
+
+    Few orders share a company or customer, product and day. Summed up as they are read, they
+    would all stay in memory, so they are dealt out by these keys first.
+    """
+    sold = orders.where(F.col("company_id").isNotNull()).select(
+        "company_id", "prod_id", F.month("created_date").alias("sale_month"), F.year("created_date").alias("sale_year"), PARTITION,
+        "prod_quote_price")
     return {
-        "sales": orders.where(F.col("company_id").isNotNull()).groupBy(
-            "company_id", "prod_id", F.month("created_date").alias("sale_month"), F.year("created_date").alias("sale_year"), PARTITION)
+        "sales": sold.repartition(*SALES_KEYS).groupBy(*SALES_KEYS)
         .agg(F.sum("prod_quote_price").cast("decimal(25,4)").alias("sales"), F.count(F.lit(1)).alias("units")),
         "leads": orders.where(F.col("is_lead_sale") & (F.col("crm_lead_id") != -1)).groupBy("customer_id", PARTITION)
         .agg(F.count(F.lit(1)).alias("leads")),
         "devices": weblogs.groupBy("device", PARTITION).agg(F.count(F.lit(1)).alias("requests")),
         "visitors": weblogs.where(F.col("country").isNotNull() & F.col("user_name").isNotNull())
         .select("country", "user_name", PARTITION).distinct(),
-        "buyers": orders.where(F.col("customer_id").isNotNull()).select("customer_id", "prod_id", PARTITION).distinct(),
+        "buyers": orders.where(F.col("customer_id").isNotNull()).select(*BUYER_KEYS).repartition(*BUYER_KEYS).distinct(),
     }
 
 

@@ -11,7 +11,7 @@ from tradelens.datasets import Datasets
 from tradelens.jobs import loads
 from tradelens.jobs.day_reports import key_figures, reports_by_day
 from tradelens.jobs.report_state import summed
-from tradelens.jobs.store import SnapshotStore
+from tradelens.jobs.store import TABLE_SCHEMAS, SnapshotStore
 from tradelens.jobs.warehouse import REPORT_SCHEMAS
 
 DAYS = [dt.date(2024, 7, d) for d in (1, 2, 3)]
@@ -65,3 +65,16 @@ def test_orders_are_dealt_out_before_they_are_summed_up(store):
     for part in ("sales", "buyers"):
         plan = found[part]._jdf.queryExecution().sparkPlan().toString()
         assert plan.rindex("HashAggregate") < plan.index("Exchange") < plan.index("FileScan"), part
+
+
+def test_day_tables_are_stored_with_zstd(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    lead = spark.createDataFrame([(DAYS[1],)], "feed_date date")
+    for field in TABLE_SCHEMAS["leads"].fields:
+        if field.name != "feed_date":
+            lead = lead.withColumn(field.name, F.lit(None).cast(field.dataType))
+    store.write_partition(lead, "leads", DAYS[0])
+    store.write_days(lead, "leads", [DAYS[1]], "feed_date")
+    files = store.read("leads").inputFiles()
+    assert {f.split("load_date=")[1][:10] for f in files} == {str(d) for d in DAYS[:2]}
+    assert all(f.endswith(".zstd.parquet") for f in files)

@@ -63,7 +63,7 @@ def keep_state(store: SnapshotStore, days: Iterable[dt.date]) -> None:
     batch = uuid.uuid4().hex
     orders, weblogs = (store.read(t).where(F.col(PARTITION).isin(days)) for t in ("orders", "weblogs"))
     for part, rows in summed(orders, weblogs).items():
-        rows.write.parquet(f"{store.root}/state/{part}/batch={batch}")
+        rows.write.parquet(f"{store.root}/state/{part}/batch={batch}", compression="zstd")
     listed = spark.createDataFrame([(d, batch, dt.datetime.now(dt.timezone.utc)) for d in days], LISTED)
     listed.coalesce(1).write.mode("append").parquet(f"{store.root}/state/days")
 

@@ -80,7 +80,7 @@ class SnapshotStore:
         a typed, empty partition that replaces an earlier one.
         """
         self._stored_columns(table, df).write.mode("overwrite").parquet(
-            self.partition_dir(table, day))
+            self.partition_dir(table, day), compression="zstd")
         return self.spark.read.parquet(self.partition_dir(table, day)).count()
 
     def write_days(self, df: DataFrame, table: str, days: Iterable[dt.date],
@@ -105,7 +105,7 @@ class SnapshotStore:
         # execution still splits an oversized day over several tasks.
         (in_range.hint("rebalance", PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
-         .parquet(self.table_dir(table)))
+         .parquet(self.table_dir(table), compression="zstd"))
         with_rows |= set(self.versions(table)) - before
         empty = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
         for day in days:

@@ -45,7 +45,7 @@ def test_log_fields_are_cut_out_once(spark):
     ranges = spark.createDataFrame([(16909056, 16909311, "XX")], "ip_start bigint, ip_end bigint, country string")
     parsed = parse_access_log(lines).good
     weblogs = enrich_access_log(parsed, ranges)
-    assert "regexp_extract(" not in plan(weblogs)
+    assert "regexp_extract(" not in plan(weblogs) and "split" not in plan(weblogs)
     assert [tuple(r) for r in parsed.orderBy("line_no").select("client_ip", "client_identity", "user_name", "log_time", "user_agent").collect()] == [
         ("1.2.3.4", 'a"b', 'u"1', "[01/Jul/2024:06:35:30 +0000]", "Agent iPad"), ('h"]', "-", "me", '[a "b" c]', "")]
     assert [tuple(r) for r in weblogs.orderBy("line_no").select("user_name", "country", "device").collect()] == [
@@ -62,6 +62,22 @@ def test_only_orders_of_leading_countries_are_put_together(spark):
     assert "Aggregate [customer_id" not in plan(found)
 
 
+def test_lead_totals_are_moved_before_they_become_a_row_a_day(spark, tmp_path):
+    days = [DAY + dt.timedelta(days=n) for n in range(20)]
+    leads = spark.createDataFrame([(1, 2, DAY - dt.timedelta(days=1)), (1, 3, days[9]), (None, 1, days[18])],
+                                  "customer_id bigint, leads bigint, load_date date")
+    found = day_reports.total_leads_by_day(leads, days[0], days[-1])
+    expected = sorted([(d, 1, 2 if d < days[9] else 5) for d in days] + [(d, None, 1) for d in days[18:]], key=str)
+    assert sorted((tuple(r) for r in found.collect()), key=str) == expected
+    optimized = plan(found)
+    assert optimized.index("explode(sequence(_from") < optimized.index("RebalancePartitions [_run")
+
+    store = SnapshotStore(spark, str(tmp_path))
+    assert store.write_reports_by_day(found, "total_leads", days, dealt_out=True) == {d: 2 if d >= days[18] else 1 for d in days}
+    stored = store.read_report("total_leads", found.drop("load_date").schema).select(found.columns)
+    assert sorted((tuple(r) for r in stored.collect()), key=str) == expected
+
+
 def test_price_lists_do_not_multiply_the_sorted_sales(spark):
     days = [DAY + dt.timedelta(days=n) for n in range(3)]
     # The first orders of the group have no price yet.

@@ -23,13 +23,26 @@ from tradelens.jobs.store import SnapshotStore
 DAY = "load_date"
 VALID = ["valid_from", "valid_to"]
 
+# Days of a large report that are written together.
+DAYS_TOGETHER = 8
 
-def _held_days(df: DataFrame, keys: list[str], first: Column, last: Column) -> DataFrame:
-    """Expand rows valid from their load_date until the key's next row over the days from `first` to `last`."""
+
+def _held_days(df: DataFrame, keys: list[str], first: Column, last: Column, large: bool = False) -> DataFrame:
+    """Expand rows valid from their load_date until the key's next row over the days from `first` to `last`.
+
+    A `large` result comes dealt out by runs of days, so that it can be written as it is:
+    a row is moved once for each run and becomes one row a day only after that.
+    """
     nxt = F.lead(DAY).over(Window.partitionBy(*keys).orderBy(DAY))
     until = F.coalesce(F.date_sub(nxt, 1), last)
     ranged = df.withColumn("_from", F.greatest(F.col(DAY), first)).withColumn("_to", F.least(until, last)).where(
         F.col("_from") <= F.col("_to"))
+    if large:
+        run = [F.floor(F.unix_date(c) / DAYS_TOGETHER).cast("int") for c in ("_from", "_to")]
+        start = F.col("_run") * DAYS_TOGETHER
+        ranged = (ranged.withColumn("_run", F.explode(F.sequence(*run))).hint("rebalance", "_run")
+                  .withColumn("_from", F.greatest("_from", F.date_from_unix_date(start)))
+                  .withColumn("_to", F.least("_to", F.date_from_unix_date(start + (DAYS_TOGETHER - 1)))).drop("_run"))
     return ranged.withColumn(DAY, F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
 
 
@@ -46,7 +59,7 @@ def most_used_devices_by_day(devices: DataFrame, first: dt.date, last: dt.date,
 
 
 def total_leads_by_day(leads: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    totals = _held_days(_running(leads, ["customer_id"], {"total_leads": F.col("leads")}), ["customer_id"], F.lit(first), F.lit(last))
+    totals = _held_days(_running(leads, ["customer_id"], {"total_leads": F.col("leads")}), ["customer_id"], F.lit(first), F.lit(last), large=True)
     return totals.select(DAY, "customer_id", F.col("total_leads").cast("bigint").alias("total_leads"))
 
 
@@ -64,16 +77,16 @@ def monthly_sales_by_day(groups: DataFrame, products: DataFrame) -> DataFrame:
     """
     prices = products.groupBy("prod_id", "prod_unit_price", *VALID).agg(F.count(F.lit(1)).alias("mult"))
     group = Window.partitionBy("company_id", "prod_id", "sale_month", "sale_year").orderBy(DAY)
-    so_far = group.rowsBetween(Window.unboundedPreceding, 0)
-    known = F.count("sales").over(so_far) > 0
     seen = groups.select(
-        "company_id", "prod_id", "sale_month", "sale_year", DAY, "sales", known.alias("known"),
-        F.when(known, F.sum("units").over(so_far)).otherwise(0).alias("valued"), F.row_number().over(group).alias("nth"))
+        "prod_id", "sale_month", "sale_year", DAY, "sales", "units",
+        F.sum("units").over(group.rowsBetween(Window.unboundedPreceding, 0)).alias("units_so_far"),
+        (F.count("sales").over(group.rowsBetween(Window.unboundedPreceding, -1)) > 0).alias("known_before"),
+        F.row_number().over(group).alias("nth"))
+    first_known = ~F.col("known_before") & F.col("sales").isNotNull()
     changes = seen.select(
         "prod_id", "sale_month", "sale_year", DAY, F.coalesce("sales", F.lit(0)).alias("sales"),
-        (F.col("valued") - F.lag("valued", 1, 0).over(group)).alias("units"),
-        (F.col("known").cast("int") - F.lag(F.col("known").cast("int"), 1, 0).over(group)).alias("n_known"),
-        (F.col("nth") == 1).cast("int").alias("n_groups"))
+        F.when(F.col("known_before"), F.col("units")).when(first_known, F.col("units_so_far")).otherwise(0).alias("units"),
+        first_known.cast("int").alias("n_known"), (F.col("nth") == 1).cast("int").alias("n_groups"))
     month = ["sale_month", "sale_year", *VALID]
     profit = F.col("sales") - F.col("prod_unit_price") * F.col("units").cast("decimal(20,0)")
     per_day = changes.join(prices, "prod_id").groupBy(*month, DAY).agg(
@@ -169,6 +182,10 @@ def key_figures(store: SnapshotStore, first: dt.date, last: dt.date) -> DataFram
         F.coalesce("popular_products", F.lit(0)).cast("bigint").alias("popular_products"))
 
 
+# Reports whose rows come dealt out by runs of days.
+DEALT_OUT = {"total_leads"}
+
+
 def report_order(report: str) -> list[Column]:
     """Row order of a report; empty where it has none."""
     if report == "monthly_sales":

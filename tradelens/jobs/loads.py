@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tradelens.datasets import Datasets, RawFiles
 from tradelens.functions.logs import is_combined_line
 from tradelens.jobs.audit import LoadAudit
-from tradelens.jobs.day_reports import report_order, reports_by_day
+from tradelens.jobs.day_reports import DEALT_OUT, report_order, reports_by_day
 from tradelens.jobs.report_state import keep_state
 from tradelens.jobs.store import DAY_TABLES, SnapshotStore
 from tradelens.operators.orders import PLATFORM_LOAD_DATE, combine_order_feeds, converted_lead_orders
@@ -198,7 +198,7 @@ def write_reports_for_days(store: SnapshotStore, audit: LoadAudit, days: list[dt
     try:
         written = {}
         for name, df in reports_by_day(store, min(days), max(days)).items():
-            counts = store.write_reports_by_day(df, name, days, report_order(name))
+            counts = store.write_reports_by_day(df, name, days, report_order(name), dealt_out=name in DEALT_OUT)
             written.update({(d, name): n for d, n in counts.items()})
     except Exception as error:
         audit.fail(attempts, error)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from tradelens import schemas
 from tradelens.sources.feeds import Parsed
-from tradelens.sources.files import partition_values, read_report_csv, write_report_csv
+from tradelens.sources.files import csv_rows, files_kept_open, partition_values, read_report_csv, write_report_csv
 
 DAY_TABLES = {
     "orders": T.StructType(schemas.ORDER_FIELDS),
@@ -144,22 +144,25 @@ class SnapshotStore:
         return self.spark.read.option("header", True).csv(self.report_dir(report, day)).count()
 
     def write_reports_by_day(self, df: DataFrame, report: str, days: Iterable[dt.date],
-                             order: list | None = None) -> dict[dt.date, int]:
+                             order: list | None = None, dealt_out: bool = False) -> dict[dt.date, int]:
         """Replace a report's files for several days from one DataFrame with a load_date.
 
         Each day's rows go to CSV files with a header, each in `order`; only a
         large day takes more than one. Days without rows get a header-only
-        file. Returns the rows written per day.
+        file. Rows that are `dealt_out` already, with few days in a task, are
+        not moved again. Returns the rows written per day.
         """
         days = sorted(set(days))
         rows = df.where(F.col(PARTITION).isin(days))
         folder = f"{self.root}/reports/{report}"
-        (rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *(order or []))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", True).partitionBy(PARTITION).csv(folder))
-        written = (self.spark.read.option("header", True).csv(folder)
-                   .where(F.col(PARTITION).isin(days)).groupBy(PARTITION).count().collect())
-        counts = {r[0]: r[1] for r in written}
+        if not dealt_out:
+            rows = rows.hint("rebalance", PARTITION)
+        if order:
+            rows = rows.sortWithinPartitions(PARTITION, *order)
+        with files_kept_open(self.spark):
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("header", True).partitionBy(PARTITION).csv(folder))
+        counts = {day: n for day, n in csv_rows(self.spark, folder, PARTITION, days).items() if n}
         empty = df.drop(PARTITION).limit(0)
         for day in days:
             if day not in counts:
